@@ -1,8 +1,7 @@
 """Vector checks and distance expressions.
 
-Models are small (``k * d`` numbers held by the Spark driver), so distances to every centroid are written out
-as plain arithmetic on the point's coordinates with the centroid values as literals. Catalyst compiles the whole
-nearest-centroid search into one generated function per stage: no join, no shuffle and no Python.
+Checks are plain column expressions, so they run inside whole-stage code generation before any Python sees a
+row; rows that fail them never reach the clustering.
 """
 
 from __future__ import annotations
@@ -62,17 +61,3 @@ def sq_dist_to(coords: Sequence[Column], centroid: Sequence[float | Column]) ->
         term = diff * diff
         total = term if total is None else total + term
     return total if total is not None else F.lit(0.0)
-
-
-def nearest(coords: Sequence[Column], centroids: Sequence[Sequence[float | Column]],
-            ids: Sequence[int] | None = None) -> Column:
-    """Struct ``(sq_dist, cluster_id)`` of the nearest centroid.
-
-    Structs order by distance first and id second, so an exact tie goes to the lower cluster id.
-    """
-    ids = list(range(len(centroids))) if ids is None else list(ids)
-    candidates = [F.struct(sq_dist_to(coords, c).alias("sq_dist"), F.lit(int(i)).alias("cluster_id"))
-                  for c, i in zip(centroids, ids, strict=True)]
-    if not candidates:
-        raise ValueError("a model needs at least one centroid")
-    return candidates[0] if len(candidates) == 1 else F.least(*candidates)

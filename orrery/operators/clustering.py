@@ -1,8 +1,8 @@
 """k-means building blocks: seeding, nearest-centroid assignment, per-cluster statistics and centroid shifts.
 
 Points carry their coordinates as scalar columns ``_f0 .. _f{d-1}`` (see ``to_coordinates``). A model is a small
-list of ``k`` centroids held by the Spark driver; it enters each query as literals, so assignment needs neither a
-join nor a shuffle, and per-cluster sums are a partial-then-final aggregate producing ``k`` rows.
+list of ``k`` centroids held by the Spark driver; it is shipped to every task, so assignment needs neither a join
+nor a shuffle, and per-cluster sums are a partial-then-final aggregate producing ``k`` rows.
 """
 
 from __future__ import annotations
@@ -11,26 +11,73 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from orrery.functions.hashing import seeded_hash
-from orrery.functions.vectors import feature_columns, nearest, sq_dist_to
+from orrery.functions.vectors import feature_columns, sq_dist_to
 
 Model = list[list[float]]
 
+# Centroids travel to every task with the function that scores a batch; beyond this many numbers (8 bytes each)
+# a model is refused, which bounds what each task receives.
+MAX_MODEL_NUMBERS = 2_000_000
+
 
 def coords_of(d: int) -> list[Column]:
     return [F.col(c) for c in feature_columns(d)]
 
 
+def nearest_rows(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the nearest centroid of every row of ``x`` and the squared distance to it.
+
+    Distances are summed coordinate by coordinate, and ``argmin`` keeps the first minimum, so an exact tie goes
+    to the lower cluster id.
+    """
+    dist = np.zeros((len(x), len(centroids)))
+    for j in range(x.shape[1]):
+        diff = x[:, j:j + 1] - centroids[None, :, j]
+        dist += diff * diff
+    best = dist.argmin(axis=1)
+    return best, dist[np.arange(len(x)), best]
+
+
+def check_model_size(numbers: int) -> None:
+    """Refuse models whose centroids would not fit comfortably in every task's memory."""
+    if numbers > MAX_MODEL_NUMBERS:
+        raise ValueError(f"{numbers} centroid values exceed the limit of {MAX_MODEL_NUMBERS} per pass")
+
+
+def _assign_batches(centroids: np.ndarray, coord_names: list[str]):
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in coord_names])
+            best, dist = nearest_rows(x.astype(np.float64), centroids)
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(best.astype(np.int32)), pa.array(dist)],
+                names=list(batch.schema.names) + ["cluster_id", "sq_dist"])
+    return run
+
+
 def assign_clusters(points: DataFrame, centroids: Sequence[Sequence[float]], d: int | None = None) -> DataFrame:
-    """Add ``cluster_id`` (nearest centroid, ties to the lower id) and ``sq_dist`` (its squared distance)."""
+    """Add ``cluster_id`` (nearest centroid, ties to the lower id) and ``sq_dist`` (its squared distance).
+
+    The model travels to each task with the function (its size is checked); every task scores its own Arrow
+    batches with NumPy, so the join is a map-only stage with no shuffle.
+    """
     d = d or len(centroids[0])
-    best = nearest(coords_of(d), centroids).alias("_best")
-    return points.select("*", best).select(
-        *[c for c in points.columns], F.col("_best.cluster_id").alias("cluster_id"),
-        F.col("_best.sq_dist").alias("sq_dist"))
+    model = np.asarray(centroids, dtype=np.float64)
+    if model.ndim != 2 or model.shape[1] != d or len(model) == 0:
+        raise ValueError(f"a model needs at least one centroid of {d} values")
+    check_model_size(model.size)
+    schema = StructType(points.schema.fields + [StructField("cluster_id", IntegerType(), False),
+                                                StructField("sq_dist", DoubleType(), False)])
+    return points.mapInArrow(_assign_batches(model, feature_columns(d)), schema)
 
 
 def random_partition(points: DataFrame, k: int, id_col: str, seed: int = 42) -> DataFrame:

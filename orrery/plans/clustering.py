@@ -13,6 +13,7 @@ from orrery.operators.clustering import (assign_clusters, cluster_stats, random_
 from orrery.plans.kmeans import Fit, final_stats, lloyd, model_frame, persist_points
 from orrery.plans.vectors import D, SEED_MODEL, TUPLE_MODEL, current_valid_points, saved_model
 from orrery.session import scratch_path
+from orrery.sources.local import small_frame
 from orrery.sources.models import parse_model_lines, read_model_files, write_centroids
 
 K = 12
@@ -46,24 +47,27 @@ def assign_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assign_clusters(points, model).select("point_id", "cluster_id", "sq_dist")
 
 
-def _model_rows(spark: SparkSession, model: list[list[float]]) -> DataFrame:
-    return model_frame(spark, model)
-
-
 def cluster_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One k-means update from the seed model: ``cluster_id, centroid, size`` for all 12 clusters; a cluster
-    without points keeps its seed. The per-cluster means are one partial-then-final aggregate; the 12-row seed
-    table is joined by broadcast."""
+    without points keeps its seed. Per-cluster sums are one partial-then-final aggregate of ``k`` rows."""
     model = saved_model(spark, tables_dir, SEED_MODEL)
     points = current_valid_points(spark, tables_dir, keep=())
-    assigned = assign_clusters(points, model)
-    means = assigned.groupBy("cluster_id").agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(f"_m{j}") for j, c in enumerate(feature_columns(D))])
-    seeds = F.broadcast(_model_rows(spark, model))
-    joined = seeds.join(means, "cluster_id", "left")
-    centroid = F.when(F.col("size").isNull(), F.col("centroid")).otherwise(centroid_array("_m"))
-    return joined.select("cluster_id", centroid.alias("centroid"),
-                         F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
+    stats = cluster_stats(assign_clusters(points, model), len(model), D)
+    return model_frame(spark, stats.means(model, "keep"), {"size": stats.size}, {"size": "bigint"})
+
+
+def labels_per_cluster(assigned: DataFrame, k: int, label_col: str = "label") -> DataFrame:
+    """``cluster_id, labels, labels_text`` for clusters ``0..k-1``: sorted distinct non-null labels.
+
+    Every cluster id is added once with a null label, so clusters without labelled points still get a row, and
+    the distinct sets are built by one partial-then-final aggregate (no join).
+    """
+    spark = assigned.sparkSession
+    ids = spark.range(k).select(F.col("id").cast("int").alias("cluster_id"),
+                                F.lit(None).cast("string").alias(label_col))
+    pairs = assigned.select("cluster_id", label_col).unionByName(ids)
+    sets = pairs.groupBy("cluster_id").agg(F.array_sort(F.collect_set(label_col)).alias("labels"))
+    return sets.select("cluster_id", "labels", F.array_join("labels", "+").alias("labels_text"))
 
 
 def cluster_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,12 +75,7 @@ def cluster_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``cluster_id, labels, labels_text`` for all 12 clusters."""
     model = saved_model(spark, tables_dir, SEED_MODEL)
     points = current_valid_points(spark, tables_dir, keep=("label",))
-    pairs = assign_clusters(points, model).where(F.col("label").isNotNull()).select("cluster_id", "label").distinct()
-    labels = pairs.groupBy("cluster_id").agg(F.array_sort(F.collect_list("label")).alias("labels"))
-    all_ids = spark.range(len(model)).select(F.col("id").cast("int").alias("cluster_id"))
-    joined = F.broadcast(all_ids).join(labels, "cluster_id", "left")
-    labels_col = F.coalesce(F.col("labels"), F.array().cast("array<string>"))
-    return joined.select("cluster_id", labels_col.alias("labels"), F.array_join(labels_col, "+").alias("labels_text"))
+    return labels_per_cluster(assign_clusters(points, model), len(model))
 
 
 def fit_from_seeds(points: DataFrame, seeds: list[list[float]], stop: str = "total_shift",
@@ -164,7 +163,7 @@ def kmeans_sample_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         points.unpersist()
     rows = [(t.step, t.total_sq_shift, t.max_shift, t.sse, t.empty) for t in fit.trace]
-    return spark.createDataFrame(rows, "step int, total_sq_shift double, max_shift double, sse double, empty int")
+    return small_frame(spark, rows, "step int, total_sq_shift double, max_shift double, sse double, empty int")
 
 
 def kmeans_sampled_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +196,7 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str, ks: range = range(2, 13))
         rows = [(f.key, float(sum(st.sse)), f.steps, f.converged) for f, st in zip(fits, final)]
     finally:
         points.unpersist()
-    return spark.createDataFrame(rows, "k int, sse double, steps int, converged boolean")
+    return small_frame(spark, rows, "k int, sse double, steps int, converged boolean")
 
 
 def kmeans_best_of_restarts(spark: SparkSession, tables_dir: str, seeds: range = range(1, 6)) -> DataFrame:
@@ -231,14 +230,14 @@ def kmeans_per_source(spark: SparkSession, tables_dir: str, k: int = 4) -> DataF
             by_source.setdefault(r["source"], []).append([float(r[c]) for c in feature_columns(D)])
         fits = [Fit(s, c) for s, c in sorted(by_source.items()) if len(c) == k]
         if not fits:
-            return spark.createDataFrame([], "source string, cluster_id int, centroid array<double>, size bigint, steps int")
+            return small_frame(spark, [], "source string, cluster_id int, centroid array<double>, size bigint, steps int")
         lloyd(points, fits, D, max_iter=MAX_ITER, group_col="source")
         final = final_stats(points, fits, D, group_col="source")
     finally:
         points.unpersist()
     rows = [(f.key, i, [float(x) for x in c], st.size[i], f.steps)
             for f, st in zip(fits, final) for i, c in enumerate(f.centroids)]
-    return spark.createDataFrame(rows, "source string, cluster_id int, centroid array<double>, size bigint, steps int")
+    return small_frame(spark, rows, "source string, cluster_id int, centroid array<double>, size bigint, steps int")
 
 
 def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:

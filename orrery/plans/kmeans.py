@@ -21,16 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.vectors import feature_columns
-from orrery.operators.clustering import ClusterStats, Model, max_shift_threshold, shifts, stats_from_rows
+from orrery.operators.clustering import (ClusterStats, Model, check_model_size, max_shift_threshold, nearest_rows,
+                                         shifts, stats_from_rows)
 from orrery.session import checkpoint_dir
+from orrery.sources.local import small_frame
 
 STOP_RULES = ("total_shift", "max_shift")
 DEFAULT_TOTAL_TOL = 1e-6
 
-# Centroids travel to every task with the step's function; beyond this many numbers per pass fits are refused,
-# which bounds what each task receives (8 bytes per number).
-MAX_MODEL_NUMBERS = 2_000_000
-
 
 @dataclass
 class StepTrace:
@@ -96,18 +94,12 @@ def persist_points(points: DataFrame, durable: bool | None = None) -> DataFrame:
     return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _check_model_size(fits: Sequence[Fit]) -> None:
-    numbers = sum(f.k * f.d for f in fits)
-    if numbers > MAX_MODEL_NUMBERS:
-        raise ValueError(f"{numbers} centroid values in one pass exceed the limit of {MAX_MODEL_NUMBERS}")
-
-
 def _step_sums(models: list[np.ndarray], d: int, group_keys: list | None, with_sq: bool):
     """Per-task function of one k-means pass: assign each point of a task to its nearest centroid and emit
     per-cluster partial sums, ``k`` rows per fit per task.
 
-    Distances are summed coordinate by coordinate (the order Spark's expressions use) and ``argmin`` keeps the
-    first minimum, so an exact tie goes to the lower cluster id.
+    Nearest centroids come from ``nearest_rows``, the same kernel that ``assign_clusters`` uses, so a fit and a
+    later scoring with its model agree exactly.
     """
     def run(batches):
         acc = [(np.zeros(len(m), dtype=np.int64), np.zeros(len(m)), np.zeros((len(m), d)), np.zeros((len(m), d)))
@@ -124,14 +116,10 @@ def _step_sums(models: list[np.ndarray], d: int, group_keys: list | None, with_s
                 if len(rows) == 0:
                     continue
                 k = len(centroids)
-                dist = np.zeros((len(rows), k))
-                for j in range(d):
-                    diff = rows[:, j:j + 1] - centroids[None, :, j]
-                    dist += diff * diff
-                best = dist.argmin(axis=1)
+                best, dist = nearest_rows(rows, centroids)
                 n, sse, sums, sq = acc[fi]
                 n += np.bincount(best, minlength=k)
-                sse += np.bincount(best, weights=dist[np.arange(len(rows)), best], minlength=k)
+                sse += np.bincount(best, weights=dist, minlength=k)
                 for j in range(d):
                     sums[:, j] += np.bincount(best, weights=rows[:, j], minlength=k)
                     if with_sq:
@@ -177,7 +165,7 @@ def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str |
     per fit; a partial-then-final sum merges them, and ``k`` rows per fit reach the driver. The plan is the same
     at every step, so nothing is re-optimised or recompiled as the centroids move.
     """
-    _check_model_size(fits)
+    check_model_size(sum(f.k * f.d for f in fits))
     models = [np.asarray(f.centroids, dtype=np.float64) for f in fits]
     keys = [f.key for f in fits] if group_col else None
     cols = feature_columns(d) + ([group_col] if group_col else [])
@@ -233,4 +221,4 @@ def model_frame(spark: SparkSession, centroids: Model, extra: dict[str, Sequence
     names = list(extra)
     rows = [tuple([i, [float(x) for x in c]] + [extra[n][i] for n in names]) for i, c in enumerate(centroids)]
     schema = ", ".join(["cluster_id int", "centroid array<double>"] + [f"{n} {extra_types[n]}" for n in names])
-    return spark.createDataFrame(rows, schema)
+    return small_frame(spark, rows, schema)
