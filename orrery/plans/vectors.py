@@ -53,10 +53,10 @@ CURRENT_SQL = """SELECT point_id, arg_max(features, (loaded_at, arrived_at)) AS
   arg_max(label, (loaded_at, arrived_at)) AS label, arg_max(source, (loaded_at, arrived_at)) AS source,
   max(loaded_at) AS loaded_at, count(DISTINCT loaded_at)::INT AS versions FROM vectors GROUP BY point_id"""
 VALID_SQL = f"""SELECT * FROM ({CURRENT_SQL}) WHERE features IS NOT NULL AND len(features) = 16
-  AND list_bool_and(list_transform(features, x -> x IS NOT NULL AND isfinite(x)))"""
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))"""
 VECTOR_QUALITY_SQL = """SELECT DISTINCT point_id, loaded_at, arrived_at, CASE
   WHEN features IS NULL THEN 'null_features' WHEN len(features) <> 16 THEN 'wrong_length'
-  WHEN list_bool_or(list_transform(features, x -> x IS NULL)) THEN 'null_element'
-  WHEN list_bool_or(list_transform(features, x -> NOT isfinite(x))) THEN 'non_finite' END AS reason
+  WHEN list_bool_or(list_transform(features, lambda x: x IS NULL)) THEN 'null_element'
+  WHEN list_bool_or(list_transform(features, lambda x: NOT isfinite(x))) THEN 'non_finite' END AS reason
   FROM vectors WHERE features IS NULL OR len(features) <> 16
-  OR list_bool_or(list_transform(features, x -> x IS NULL OR NOT isfinite(x)))"""
+  OR list_bool_or(list_transform(features, lambda x: x IS NULL OR NOT isfinite(x)))"""
