@@ -51,33 +51,46 @@ def check_model_size(numbers: int) -> None:
         raise ValueError(f"{numbers} centroid values exceed the limit of {MAX_MODEL_NUMBERS} per pass")
 
 
-def _assign_batches(centroids: np.ndarray, coord_names: list[str]):
+def _assign_batches(centroids: np.ndarray, coord_names: list[str], valid_col: str | None):
     def run(batches):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in coord_names])
-            best, dist = nearest_rows(x.astype(np.float64), centroids)
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(best.astype(np.int32)), pa.array(dist)],
-                names=list(batch.schema.names) + ["cluster_id", "sq_dist"])
+            x = x.astype(np.float64)
+            if valid_col is None:
+                best, dist = nearest_rows(x, centroids)
+                ids, dists = pa.array(best.astype(np.int32)), pa.array(dist)
+            else:
+                valid = batch.column(valid_col).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+                best = np.zeros(len(x), dtype=np.int32)
+                dist = np.zeros(len(x))
+                if valid.any():
+                    b, dv = nearest_rows(x[valid], centroids)
+                    best[valid], dist[valid] = b, dv
+                ids, dists = pa.array(best, mask=~valid), pa.array(dist, mask=~valid)
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [ids, dists],
+                                             names=list(batch.schema.names) + ["cluster_id", "sq_dist"])
     return run
 
 
-def assign_clusters(points: DataFrame, centroids: Sequence[Sequence[float]], d: int | None = None) -> DataFrame:
+def assign_clusters(points: DataFrame, centroids: Sequence[Sequence[float]], d: int | None = None,
+                    valid_col: str | None = None) -> DataFrame:
     """Add ``cluster_id`` (nearest centroid, ties to the lower id) and ``sq_dist`` (its squared distance).
 
     The model travels to each task with the function (its size is checked); every task scores its own Arrow
-    batches with NumPy, so the join is a map-only stage with no shuffle.
+    batches with NumPy, so the join is a map-only stage with no shuffle. With ``valid_col``, rows where that
+    boolean column is not true get null ``cluster_id`` and ``sq_dist`` (their coordinates are not read).
     """
     d = d or len(centroids[0])
     model = np.asarray(centroids, dtype=np.float64)
     if model.ndim != 2 or model.shape[1] != d or len(model) == 0:
         raise ValueError(f"a model needs at least one centroid of {d} values")
     check_model_size(model.size)
-    schema = StructType(points.schema.fields + [StructField("cluster_id", IntegerType(), False),
-                                                StructField("sq_dist", DoubleType(), False)])
-    return points.mapInArrow(_assign_batches(model, feature_columns(d)), schema)
+    nullable = valid_col is not None
+    schema = StructType(points.schema.fields + [StructField("cluster_id", IntegerType(), nullable),
+                                                StructField("sq_dist", DoubleType(), nullable)])
+    return points.mapInArrow(_assign_batches(model, feature_columns(d), valid_col), schema)
 
 
 def random_partition(points: DataFrame, k: int, id_col: str, seed: int = 42) -> DataFrame:

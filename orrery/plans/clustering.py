@@ -11,7 +11,8 @@ from orrery.functions.vectors import feature_columns
 from orrery.operators.clustering import (assign_clusters, cluster_stats, random_partition, sample_rows,
                                          sample_seeds)
 from orrery.plans.kmeans import Fit, final_stats, lloyd, model_frame, persist_points
-from orrery.plans.vectors import D, SEED_MODEL, TUPLE_MODEL, current_valid_points, saved_model
+from orrery.plans.vectors import (D, SEED_MODEL, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
+                                  nearest_sql, saved_model, tuple_model_sql)
 from orrery.session import scratch_path
 from orrery.sources.local import small_frame
 from orrery.sources.models import parse_model_lines, read_model_files, write_centroids
@@ -266,3 +267,24 @@ def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     assigned = assign_clusters(current_valid_points(spark, tables_dir, keep=()), model)
     return assigned.agg(F.count(F.lit(1)).alias("points"), F.sum("sq_dist").alias("sse")).select(
         "points", "sse", (F.col("sse") / F.col("points")).alias("mean_sq_dist"))
+
+
+# Reference SQL (DuckDB, tables as views) for the exactly defined single-step jobs.
+_HASH_SQL = "('0x' || substr(md5('42:' || point_id::VARCHAR), 1, 8))::BIGINT"
+_SEED_NEAREST_SQL = nearest_sql(VALID_SQL, csv_model_sql(SEED_MODEL))
+RANDOM_PARTITION_SQL = f"SELECT point_id, ({_HASH_SQL} % {K})::INT AS cluster_id FROM ({VALID_SQL})"
+SAMPLE_SEEDS_SQL = f"""SELECT (row_number() OVER (ORDER BY h, point_id) - 1)::INT AS cluster_id, point_id, features AS centroid
+  FROM (SELECT point_id, features, {_HASH_SQL} AS h FROM ({VALID_SQL})) ORDER BY h, point_id LIMIT {K}"""
+ASSIGN_NEAREST_SQL = _SEED_NEAREST_SQL
+CLUSTER_LABELS_SQL = f"""SELECT ids.cluster_id, coalesce(l.labels, []::VARCHAR[]) AS labels,
+  array_to_string(coalesce(l.labels, []::VARCHAR[]), '+') AS labels_text
+  FROM (SELECT range::INT AS cluster_id FROM range({K})) ids LEFT JOIN (
+    SELECT a.cluster_id, list_sort(list_distinct(list(v.label) FILTER (WHERE v.label IS NOT NULL))) AS labels
+    FROM ({_SEED_NEAREST_SQL}) a JOIN ({VALID_SQL}) v USING (point_id) GROUP BY a.cluster_id) l USING (cluster_id)"""
+CLUSTER_MEANS_SQL = f"""SELECT m.cluster_id,
+  CASE WHEN g.size IS NULL THEN m.c ELSE g.centroid END AS centroid, coalesce(g.size, 0)::BIGINT AS size
+  FROM ({csv_model_sql(SEED_MODEL)}) m LEFT JOIN (
+    SELECT a.cluster_id, count(*) AS size, [{', '.join(f'avg(v.features[{j}])' for j in range(1, D + 1))}] AS centroid
+    FROM ({_SEED_NEAREST_SQL}) a JOIN ({VALID_SQL}) v USING (point_id) GROUP BY a.cluster_id) g USING (cluster_id)"""
+KMEANS_COST_SQL = f"""SELECT count(*)::BIGINT AS points, sum(sq_dist) AS sse, sum(sq_dist) / count(*) AS mean_sq_dist
+  FROM ({nearest_sql(VALID_SQL, tuple_model_sql(TUPLE_MODEL))})"""

@@ -60,3 +60,27 @@ VECTOR_QUALITY_SQL = """SELECT DISTINCT point_id, loaded_at, arrived_at, CASE
   WHEN list_bool_or(list_transform(features, lambda x: NOT isfinite(x))) THEN 'non_finite' END AS reason
   FROM vectors WHERE features IS NULL OR len(features) <> 16
   OR list_bool_or(list_transform(features, lambda x: x IS NULL OR NOT isfinite(x)))"""
+
+
+def _dist_sql(a: str, b: str, d: int) -> str:
+    return " + ".join(f"({a}[{j}] - {b}[{j}]) * ({a}[{j}] - {b}[{j}])" for j in range(1, d + 1))
+
+
+def csv_model_sql(path: str, d: int = D) -> str:
+    """Reference SQL of a csv-form model file: ``cluster_id, c`` (the first ``d`` comma fields)."""
+    return f"""SELECT (line_no - 1)::INT AS cluster_id,
+  list_transform(string_split(value, ',')[1:{d}], lambda x: x::DOUBLE) AS c FROM model_files WHERE file_path = '{path}'"""
+
+
+def tuple_model_sql(folder: str) -> str:
+    """Reference SQL of a tuple-form model folder: ``cluster_id, c`` numbered by file name."""
+    return f"""SELECT (row_number() OVER (ORDER BY file_path) - 1)::INT AS cluster_id,
+  list_transform(string_split(regexp_replace(value, '^\\(|\\)\\s*$', '', 'g'), ', '), lambda x: x::DOUBLE) AS c
+  FROM model_files WHERE starts_with(file_path, '{folder}/')"""
+
+
+def nearest_sql(points_sql: str, model_sql: str, d: int = D) -> str:
+    """Reference SQL of the nearest-centroid join: ``point_id, cluster_id, sq_dist``, ties to the lower id."""
+    return f"""SELECT point_id, arg_min(cluster_id, (dist, cluster_id)) AS cluster_id, min(dist) AS sq_dist FROM (
+  SELECT p.point_id, m.cluster_id, {_dist_sql('p.features', 'm.c', d)} AS dist
+  FROM ({points_sql}) p CROSS JOIN ({model_sql}) m) GROUP BY point_id"""
