@@ -3,6 +3,7 @@ saved centroid file, or by spread-out (k-means++ style) seeding, plus scoring ag
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +11,13 @@ from orrery.functions.hashing import seeded_hash
 from orrery.functions.vectors import feature_columns
 from orrery.operators.clustering import (assign_clusters, cluster_stats, random_partition, sample_rows,
                                          sample_seeds)
-from orrery.plans.kmeans import Fit, final_stats, lloyd, model_frame, persist_points
-from orrery.plans.vectors import (D, SEED_MODEL, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
+from orrery.plans.kmeans import Fit, final_stats, fit_auto, lloyd, model_frame, persist_points
+from orrery.plans.vectors import (D, RUN_PREFIX, SEED_MODEL, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
                                   nearest_sql, saved_model, tuple_model_sql)
 from orrery.session import scratch_path
 from orrery.sources.local import small_frame
-from orrery.sources.models import parse_model_lines, read_model_files, write_centroids
+from orrery.sources.models import model_centroids, parse_model_lines, read_model_files, write_centroids
+from orrery.sources.tables import load_table
 
 K = 12
 SEED = 42
@@ -269,6 +271,72 @@ def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
         "points", "sse", (F.col("sse") / F.col("points")).alias("mean_sq_dist"))
 
 
+
+def kmeans_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means (k = 12) with spread-out seeding and library defaults, ending at an exact fixed point:
+    ``cluster_id, centroid, size``."""
+    points = persist_points(current_valid_points(spark, tables_dir, keep=()))
+    try:
+        fit = fit_auto(points, K, D, seed=SEED)
+        final = final_stats(points, [fit], D)[0]
+    finally:
+        points.unpersist()
+    return model_frame(spark, fit.centroids, {"size": final.size}, {"size": "bigint"})
+
+
+def run_checkpoints(lines: DataFrame, run_prefix: str) -> DataFrame:
+    """``step, file_path`` of every saved checkpoint ``<run_prefix><step>`` among the model lines."""
+    step = F.regexp_extract("file_path", "^" + run_prefix.replace("/", "\\/") + "([0-9]+)$", 1)
+    return (lines.where(F.col("file_path").startswith(run_prefix)).select(step.alias("_s"), "file_path")
+            .where(F.col("_s") != "").select(F.col("_s").cast("int").alias("step"), "file_path").distinct())
+
+
+def resume_run(spark: SparkSession, saved_lines: DataFrame, run_prefix: str, out_dir: str, points: DataFrame,
+               d: int = D, max_step: int = MAX_ITER) -> tuple[Fit, int]:
+    """Continue a saved max-shift run from its last checkpoint.
+
+    The run's checkpoints are the saved model lines named ``<run_prefix><i>`` plus any ``centroid<i>`` files an
+    earlier restart wrote under ``out_dir``; the largest ``i`` is the starting point. Each new step is written as
+    ``out_dir/centroid<i>`` by the caller; existing files are never changed. Returns the fit (its steps counted
+    from the restart) and the step number of the checkpoint it started from.
+    """
+    try:
+        written = read_model_files(spark, out_dir).withColumn(
+            "file_path", F.concat(F.lit(run_prefix), F.regexp_extract("file_path", "centroid([0-9]+)$", 1)))
+    except AnalysisException:
+        written = None
+    lines = saved_lines.select("file_path", "line_no", "value")
+    if written is not None:
+        lines = lines.unionByName(written.select("file_path", "line_no", "value"))
+    last = run_checkpoints(lines, run_prefix).agg(F.max("step")).first()[0]
+    if last is None:
+        raise ValueError(f"no checkpoint named {run_prefix}<i>")
+    start = model_centroids(lines, f"{run_prefix}{last}", d)
+    fit = Fit("resume", start, stop="max_shift")
+    lloyd(points, [fit], d, max_iter=max(max_step - last, 0))
+    return fit, last
+
+
+def kmeans_resume_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restart the saved 16-dimension, k = 8 run from its last checkpoint and continue under the max-shift rule,
+    writing each new step as a checkpoint: ``cluster_id, centroid, size, labels, steps`` of the last step."""
+    out_dir = scratch_path(spark, "resumed-run")
+    points = persist_points(current_valid_points(spark, tables_dir, keep=("label",)))
+    try:
+        saved = load_table(spark, tables_dir, "model_files")
+        fit, last = resume_run(spark, saved, RUN_PREFIX, out_dir, points)
+        labels = label_sets(points, fit.history[-2]) if len(fit.history) > 1 else [[] for _ in fit.centroids]
+        for i, model in enumerate(fit.history[1:], start=1):
+            step_labels = labels if i == len(fit.history) - 1 else label_sets(points, fit.history[i - 1])
+            frame = model_frame(spark, model, {"labels": step_labels}, {"labels": "array<string>"})
+            write_centroids(frame, f"{out_dir}/centroid{last + i}", "csv")
+        size = fit.step_stats[-1].size if fit.step_stats else [0] * fit.k
+        return model_frame(spark, fit.centroids, {"size": size, "labels": labels, "steps": [last + len(fit.trace)] * fit.k},
+                           {"size": "bigint", "labels": "array<string>", "steps": "int"})
+    finally:
+        points.unpersist()
+
+
 # Reference SQL (DuckDB, tables as views) for the exactly defined single-step jobs.
 _HASH_SQL = "('0x' || substr(md5('42:' || point_id::VARCHAR), 1, 8))::BIGINT"
 _SEED_NEAREST_SQL = nearest_sql(VALID_SQL, csv_model_sql(SEED_MODEL))

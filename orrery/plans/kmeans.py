@@ -222,3 +222,25 @@ def model_frame(spark: SparkSession, centroids: Model, extra: dict[str, Sequence
     rows = [tuple([i, [float(x) for x in c]] + [extra[n][i] for n in names]) for i, c in enumerate(centroids)]
     schema = ", ".join(["cluster_id int", "centroid array<double>"] + [f"{n} {extra_types[n]}" for n in names])
     return small_frame(spark, rows, schema)
+
+
+def fit_auto(points: DataFrame, k: int, d: int, seed: int = 42, max_iter: int = 300) -> Fit:
+    """k-means with spread-out seeding: MLlib's k-means|| seeding and steps, then Lloyd steps from its centres
+    until the centroids stop moving (at most ``max_iter`` steps in all).
+
+    The closing steps make the result an exact fixed point: every centroid is the mean of the points nearest to
+    it. ``steps`` counts MLlib's steps plus ours.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    vectors = points.select(array_to_vector(F.array(*[F.col(c) for c in feature_columns(d)])).alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||", featuresCol="features").fit(vectors)
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    if len(centres) < k:
+        raise ValueError(f"spread-out seeding found only {len(centres)} distinct centres for k = {k}")
+    mllib_steps = int(model.summary.numIter)
+    fit = Fit("auto", centres, stop="total_shift", tol=0.0)
+    lloyd(points, [fit], d, max_iter=max(max_iter - mllib_steps, 1))
+    fit.steps += mllib_steps
+    return fit

@@ -77,15 +77,17 @@ def format_centroid_line(fmt: str):
     raise ValueError(f"format must be one of {FORMATS}, not {fmt!r}")
 
 
-def write_centroids(model: DataFrame, path: str, fmt: str = "csv") -> str:
+def write_centroids(model: DataFrame, path: str, fmt: str = "csv", single_file: bool | None = None) -> str:
     """Write a ``cluster_id, centroid[, labels]`` model as text.
 
-    ``csv``: one file whose line order is the cluster order. ``tuple``: one part file per cluster, cluster ``i``
-    in part ``i``, so file names sort in cluster order. Doubles are written in Java's shortest round-trip form, so
+    By default ``csv`` is one file whose line order is the cluster order, and ``tuple`` is one part file per
+    cluster, cluster ``i`` in part ``i``, so file names sort in cluster order; ``single_file`` chooses explicitly. Doubles are written in Java's shortest round-trip form, so
     reading the text back gives the same numbers. A model has ``k`` rows, so one task per file is bounded.
     """
     lines = model.select("cluster_id", format_centroid_line(fmt).alias("value"))
-    if fmt == "csv":
+    if single_file is None:
+        single_file = fmt == "csv"
+    if single_file:
         lines.coalesce(1).sortWithinPartitions("cluster_id").select("value").write.text(path)
         return path
     k = lines.agg(F.max("cluster_id")).first()[0] + 1
