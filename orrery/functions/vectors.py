@@ -29,11 +29,12 @@ def _finite(x: Column) -> Column:
 
 
 def is_valid_vector(col: Column, d: int) -> Column:
-    """True when the array is non-null, has exactly ``d`` elements and all are finite, non-null numbers."""
-    check = col.isNotNull() & (F.size(col) == d)
-    for j in range(d):
-        check = check & _finite(element(col, j))
-    return F.coalesce(check, F.lit(False))
+    """True when the array is non-null, has exactly ``d`` elements and all are finite, non-null numbers.
+
+    One ``forall`` over the array keeps the predicate a single expression, so the optimizer's constraint
+    inference stays small even when the elements are later projected into ``d`` separate columns.
+    """
+    return F.coalesce(col.isNotNull() & (F.size(col) == d) & F.forall(col, _finite), F.lit(False))
 
 
 def invalid_reason(col: Column, d: int) -> Column:
@@ -41,16 +42,10 @@ def invalid_reason(col: Column, d: int) -> Column:
 
     Reasons in order: ``null_features``, ``wrong_length``, ``null_element``, ``non_finite``.
     """
-    any_null = F.lit(False)
-    any_non_finite = F.lit(False)
-    for j in range(d):
-        x = element(col, j)
-        any_null = any_null | x.isNull()
-        any_non_finite = any_non_finite | F.isnan(x) | (F.abs(x) == F.lit(INF))
     return (F.when(col.isNull(), F.lit("null_features"))
             .when(F.size(col) != d, F.lit("wrong_length"))
-            .when(any_null, F.lit("null_element"))
-            .when(F.coalesce(any_non_finite, F.lit(False)), F.lit("non_finite")))
+            .when(F.exists(col, lambda x: x.isNull()), F.lit("null_element"))
+            .when(~F.forall(col, _finite), F.lit("non_finite")))
 
 
 def sq_dist_to(coords: Sequence[Column], centroid: Sequence[float | Column]) -> Column:

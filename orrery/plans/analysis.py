@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from orrery.functions.vectors import feature_columns
 from orrery.operators import clustering as CL
-from orrery.plans.vectors import D, TUPLE_MODEL, current_valid_points, saved_model
+from orrery.plans.vectors import D, TRAIN_BEFORE_MICROS, TUPLE_MODEL, current_valid_points, saved_model
 from orrery.sources.tables import load_table
 
-TRAIN_BEFORE_MICROS = 1_772_323_200_000_000  # 2026-03-01 00:00:00 UTC
 OUTLIERS_PER_CLUSTER = 10
 
 

@@ -12,7 +12,7 @@ from orrery.functions.vectors import feature_columns
 from orrery.operators.clustering import (assign_clusters, cluster_stats, random_partition, sample_rows,
                                          sample_seeds)
 from orrery.plans.kmeans import Fit, final_stats, fit_auto, lloyd, model_frame, persist_points
-from orrery.plans.vectors import (D, RUN_PREFIX, SEED_MODEL, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
+from orrery.plans.vectors import (D, RUN_PREFIX, SEED_MODEL, TRAIN_BEFORE_MICROS, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
                                   nearest_sql, saved_model, tuple_model_sql)
 from orrery.session import scratch_path
 from orrery.sources.local import small_frame
@@ -22,7 +22,6 @@ from orrery.sources.tables import load_table
 K = 12
 SEED = 42
 MAX_ITER = 100
-TRAIN_BEFORE = "2026-03-01 00:00:00"
 
 
 def centroid_array(prefix: str = "_f", d: int = D):
@@ -247,14 +246,14 @@ def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit sample-seeded k-means on vectors loaded before March 2026, save the model as tuple text files, then
     score every later-loaded vector against the saved model: ``point_id, cluster_id, sq_dist``."""
     points = current_valid_points(spark, tables_dir, keep=("loaded_at",))
-    train = persist_points(points.where(F.col("loaded_at") < F.lit(TRAIN_BEFORE).cast("timestamp")))
+    train = persist_points(points.where(F.col("loaded_at") < F.timestamp_micros(F.lit(TRAIN_BEFORE_MICROS))))
     try:
         fit = fit_from_seeds(train, sample_seeds(train, K, D, "point_id", SEED))
     finally:
         train.unpersist()
     path = write_centroids(model_frame(spark, fit.centroids), scratch_path(spark, "predict-model"), "tuple")
     model = _tuple_model_from_folder(read_model_files(spark, path))
-    scored = points.where(F.col("loaded_at") >= F.lit(TRAIN_BEFORE).cast("timestamp"))
+    scored = points.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(TRAIN_BEFORE_MICROS)))
     return assign_clusters(scored, model).select("point_id", "cluster_id", "sq_dist")
 
 

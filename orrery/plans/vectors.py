@@ -14,6 +14,7 @@ D = 16  # dimensions of the vector table
 SEED_MODEL = "init/vec16-k12/centroids"
 TUPLE_MODEL = "models/vec16-k12-tuple"
 RUN_PREFIX = "runs/vec16-k8/centroid"
+TRAIN_BEFORE_MICROS = 1_772_323_200_000_000  # 2026-03-01 00:00:00 UTC, the training cut-off of time splits
 
 
 def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
