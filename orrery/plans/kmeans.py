@@ -27,6 +27,9 @@ from orrery.session import checkpoint_dir
 from orrery.sources.local import small_frame
 
 STOP_RULES = ("total_shift", "max_shift")
+# Per-task partial rows the driver may add up itself in one step (tasks x clusters); beyond it they are merged by
+# an aggregate on the executors.
+DIRECT_MERGE_ROWS = 200_000
 DEFAULT_TOTAL_TOL = 1e-6
 
 
@@ -157,13 +160,30 @@ def _sums_ddl(d: int) -> str:
     return ", ".join(cols)
 
 
+def _merge_partials(rows, names: list[str]) -> list[dict]:
+    """Add up per-task partial rows by ``(fit, cluster)`` on the driver."""
+    acc: dict[tuple[int, int], np.ndarray] = {}
+    for r in rows:
+        key = (int(r["_fit"]), int(r["cluster_id"]))
+        values = np.array([r[c] for c in names], dtype=np.float64)
+        acc[key] = values if key not in acc else acc[key] + values
+    out = []
+    for (fit, cluster), values in acc.items():
+        row = {"_fit": fit, "cluster_id": cluster, **dict(zip(names, values.tolist()))}
+        row["_n"] = int(round(row["_n"]))
+        out.append(row)
+    return out
+
+
 def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str | None = None,
                with_sq: bool = False) -> list[ClusterStats]:
     """One Spark job: per-cluster statistics of every fit's assignment against its current centroids.
 
     Each task streams its points through ``_step_sums`` (Arrow batches, NumPy arithmetic) and emits ``k`` rows
-    per fit; a partial-then-final sum merges them, and ``k`` rows per fit reach the driver. The plan is the same
-    at every step, so nothing is re-optimised or recompiled as the centroids move.
+    per fit. When the partial rows of all tasks are few (tasks times clusters at most ``DIRECT_MERGE_ROWS``)
+    the driver adds them up itself, which saves a shuffle stage per step; otherwise a partial-then-final sum
+    merges them on the executors and ``k`` rows per fit reach the driver. Either way the driver receives a
+    number of rows bounded by the model size and task count, never by the data.
     """
     check_model_size(sum(f.k * f.d for f in fits))
     models = [np.asarray(f.centroids, dtype=np.float64) for f in fits]
@@ -173,8 +193,11 @@ def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str |
     if group_col:
         source = source.where(F.col(group_col).isin(keys))
     partial = source.mapInArrow(_step_sums(models, d, keys, with_sq), _sums_ddl(d))
-    sums = [F.sum(F.col(c)).alias(c) for c in ["_n", "_sse"] + [f"_s{j}" for j in range(d)] + [f"_q{j}" for j in range(d)]]
-    rows = partial.groupBy("_fit", "cluster_id").agg(*sums).collect()
+    names = ["_n", "_sse"] + [f"_s{j}" for j in range(d)] + [f"_q{j}" for j in range(d)]
+    if source.rdd.getNumPartitions() * sum(f.k for f in fits) <= DIRECT_MERGE_ROWS:
+        rows = _merge_partials(partial.collect(), names)
+    else:
+        rows = partial.groupBy("_fit", "cluster_id").agg(*[F.sum(F.col(c)).alias(c) for c in names]).collect()
     by_fit: dict[int, list] = {i: [] for i in range(len(fits))}
     for r in rows:
         by_fit[int(r["_fit"])].append(r)
