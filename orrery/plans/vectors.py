@@ -18,7 +18,8 @@ TRAIN_BEFORE_MICROS = 1_772_323_200_000_000  # 2026-03-01 00:00:00 UTC, the trai
 
 
 def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.current_vectors(load_table(spark, tables_dir, "vectors"))
+    """The current row of every point: ``point_id, features, label, source, loaded_at, arrived_at``."""
+    return V.latest_rows(load_table(spark, tables_dir, "vectors"))
 
 
 def current_valid_points(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("label",)) -> DataFrame:
@@ -50,9 +51,10 @@ def vector_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-CURRENT_SQL = """SELECT point_id, arg_max(features, (loaded_at, arrived_at)) AS features,
-  arg_max(label, (loaded_at, arrived_at)) AS label, arg_max(source, (loaded_at, arrived_at)) AS source,
-  max(loaded_at) AS loaded_at, count(DISTINCT loaded_at)::INT AS versions FROM vectors GROUP BY point_id"""
+CURRENT_SQL = """SELECT point_id, r.features AS features, r.label AS label, r.source AS source, r.loaded_at AS loaded_at,
+  versions FROM (SELECT point_id,
+    arg_max({'features': features, 'label': label, 'source': source, 'loaded_at': loaded_at}, (loaded_at, arrived_at)) AS r,
+    count(DISTINCT loaded_at)::INT AS versions FROM vectors GROUP BY point_id)"""
 VALID_SQL = f"""SELECT * FROM ({CURRENT_SQL}) WHERE features IS NOT NULL AND len(features) = 16
   AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))"""
 VECTOR_QUALITY_SQL = """SELECT DISTINCT point_id, loaded_at, arrived_at, CASE
