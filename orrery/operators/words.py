@@ -16,11 +16,13 @@ TOKENIZERS = ("whitespace", "space")
 
 
 def distinct_lines(lines: DataFrame, id_col: str = "line_id", keep: tuple[str, ...] = ("value",)) -> DataFrame:
-    """One row per line id. Re-delivered copies of a line are identical, so any copy stands for the line.
+    """One row per line id. Re-delivered copies of a line are identical, so the distinct rows of the id and the
+    kept columns are one row per line.
 
-    The aggregate runs partially before the shuffle, so copies inside one task collapse before they move.
+    All columns are grouping keys, so this is a hash aggregate (no sort), partial before the shuffle: copies inside
+    one task collapse before they move.
     """
-    return lines.groupBy(id_col).agg(*[F.any_value(c).alias(c) for c in keep])
+    return lines.select(id_col, *keep).distinct()
 
 
 def explode_words(df: DataFrame, col: str = "value", tokenizer: str = "whitespace",

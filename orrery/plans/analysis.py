@@ -173,14 +173,15 @@ def nearest_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``table_name, grp, day, rows, late_2h, late_6h, max_delay_s`` per streamed table, group and UTC event day.
 
-    Repeated rows count once: text lines by ``line_id``, vectors by ``(point_id, loaded_at, arrived_at)``.
+    Repeated rows count once: copies are equal in every column read, so a distinct over those columns (a hash
+    aggregate, partial before the shuffle) keeps one of each.
     """
     lines = (load_table(spark, tables_dir, "text_lines").where(F.col("written_at").isNotNull())
-             .select("line_id", "doc_path", "written_at", "ingested_at").dropDuplicates(["line_id"])
+             .select("line_id", "doc_path", "written_at", "ingested_at").distinct()
              .select(F.lit("text_lines").alias("table_name"), F.col("doc_path").alias("grp"),
                      F.col("written_at").alias("event"), F.col("ingested_at").alias("arrival")))
     vecs = (load_table(spark, tables_dir, "vectors").select("point_id", "source", "loaded_at", "arrived_at")
-            .dropDuplicates(["point_id", "loaded_at", "arrived_at"])
+            .distinct()
             .select(F.lit("vectors").alias("table_name"), F.col("source").alias("grp"),
                     F.col("loaded_at").alias("event"), F.col("arrived_at").alias("arrival")))
     both = lines.unionByName(vecs)
