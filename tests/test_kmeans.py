@@ -76,8 +76,8 @@ def test_kmeans_partition_job_and_history(spark, sf001, duck_sf001):
     got = _by_cluster(jobs.kmeans_partition_job(spark, sf001))
     _close([r["centroid"] for r in got], c)
     assert [r["size"] for r in got] == list(np.bincount(assigned[-1], minlength=3))
-    hist = spark_history = jobs.kmeans_history(spark, sf001).collect()
-    assert len(spark_history) == 3 * (steps + 1)
+    hist = jobs.kmeans_history(spark, sf001).collect()
+    assert len(hist) == 3 * (steps + 1)
     for r in hist:
         _close(r["centroid"], history[r["iteration"]][r["cluster_id"]])
         own = groups if r["iteration"] == 0 else assigned[r["iteration"] - 1]
