@@ -162,3 +162,18 @@ def test_partition_results_do_not_depend_on_partitioning(spark, request, which):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     _close([r["centroid"] for r in first], [r["centroid"] for r in second])
     assert [r["size"] for r in first] == [r["size"] for r in second]
+
+
+def test_kmeans_sample_trace(spark, sf001, duck_sf001):
+    ids, x, _ = _valid_points(duck_sf001)
+    index = {i: n for n, i in enumerate(ids)}
+    _, steps, _, history, assigned = lloyd(x, [x[index[i]] for i in sample_seed_ids(ids, 12)])
+    got = sorted(clustering.kmeans_sample_trace(spark, sf001).collect(), key=lambda r: r["step"])
+    assert [r["step"] for r in got] == list(range(1, steps + 1))
+    for r in got:
+        old, new, own = history[r["step"] - 1], history[r["step"]], assigned[r["step"] - 1]
+        sq = ((new - old) ** 2).sum(axis=1)
+        assert math.isclose(r["total_sq_shift"], float(sq.sum()), rel_tol=1e-6, abs_tol=1e-12)
+        assert math.isclose(r["max_shift"], float(math.sqrt(sq.max())), rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(r["sse"], float(((x - old[own]) ** 2).sum()), rel_tol=1e-9)
+        assert r["empty"] == int((np.bincount(own, minlength=12) == 0).sum())
