@@ -12,8 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orrery.functions.hashing import seeded_hash
-from orrery.functions.vectors import feature_columns
 from orrery.operators import clustering as CL
 from orrery.operators import points as P
 from orrery.operators import vectors as V
