@@ -152,9 +152,10 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1
             of, sequence = np.searchsorted(doc_ends, starts, "right"), np.searchsorted(bounds, starts, "right")
             within = starts - (doc_ends - lengths)[of]
             pieces = [held[d][2][a:a + n].astype("<u4").tobytes() for d, a, n in zip(of, within, ends - starts)]
-            columns = [pa.array([held[d][0] for d in of], pa.int64()), pa.array([held[d][1] for d in of] + within),
-                       pa.array(ends - starts), pa.array(pieces, pa.binary()), pa.array([held[d][3] for d in of], pa.int64()),
-                       pa.array(sequence + number), pa.array(starts - np.r_[0, bounds][sequence])]
+            before = np.array([held[d][1] for d in of], np.int64)
+            columns = [pa.array([held[d][0] for d in of], pa.int64()), pa.array(before + within), pa.array(ends - starts),
+                       pa.array(pieces, pa.binary()), pa.array([held[d][3] for d in of], pa.int64()), pa.array(sequence + number),
+                       pa.array(starts - np.r_[0, bounds].astype(np.int64)[sequence])]
             number += len(bounds)
             done = int(ends[-1]) if len(ends) else 0
             rest = int(np.searchsorted(doc_ends, done, "right"))
