@@ -25,7 +25,7 @@ WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 5, 7, 8)
 PRIOR = 2.0  # texts that a prior counts for
 DRIFT = 1.0  # taken from each word's log-odds, so that chance runs end
-CALIBRATION = 500  # texts of each class that the extreme-value fit looks at
+CALIBRATION = 300  # texts of each class that the extreme-value fit looks at
 CACHE_WORDS = 500_000
 BEST = 3  # passages that a text's score adds up
 EULER = 0.5772156649
