@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from orrery.functions.hashing import seeded_hash
 from orrery.functions.vectors import feature_columns, sq_dist_to
+from orrery.session import map_batches
 
 Model = list[list[float]]
 
@@ -90,7 +91,7 @@ def assign_clusters(points: DataFrame, centroids: Sequence[Sequence[float]], d:
     nullable = valid_col is not None
     schema = StructType(points.schema.fields + [StructField("cluster_id", IntegerType(), nullable),
                                                 StructField("sq_dist", DoubleType(), nullable)])
-    return points.mapInArrow(_assign_batches(model, feature_columns(d), valid_col), schema)
+    return map_batches(points, _assign_batches(model, feature_columns(d), valid_col), schema)
 
 
 def random_partition(points: DataFrame, k: int, id_col: str, seed: int = 42) -> DataFrame:

@@ -36,10 +36,11 @@ def current_vectors(rows: DataFrame) -> DataFrame:
     return current_from_versions(vector_versions(rows))
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
+def latest_rows(rows: DataFrame, columns: tuple[str, ...] = ("features", "label", "source")) -> DataFrame:
     """One row per ``point_id``: its newest version (``loaded_at``), then its latest arrival, in one partial-then-
-    final aggregate (a single shuffle; copies and many versions of a point collapse on the map side)."""
-    payload = F.struct("features", "label", "source", "loaded_at", "arrived_at")
+    final aggregate (a single shuffle; copies and many versions of a point collapse on the map side). Only
+    ``columns`` and the two times are read and moved."""
+    payload = F.struct(*columns, "loaded_at", "arrived_at")
     return (rows.groupBy("point_id").agg(F.max_by(payload, F.struct("loaded_at", "arrived_at")).alias("row"))
             .select("point_id", "row.*"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orrery.functions.vectors import feature_columns
 from orrery.operators import clustering as CL
 from orrery.plans.vectors import D, TRAIN_BEFORE_MICROS, TUPLE_MODEL, current_valid_points, saved_model
+from orrery.session import map_batches
 from orrery.sources.tables import load_table
 
 OUTLIERS_PER_CLUSTER = 10
@@ -132,8 +133,7 @@ def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
         i = int(r["cluster_id"])
         n[i], sq[i] = r["n"], r["q"]
         sums[i] = [r[c] for c in coords]
-    partial = scored.select(*coords, "cluster_id").mapInArrow(_silhouette_batches(n, sums, sq, D),
-                                                              "total double, points bigint")
+    partial = map_batches(scored.select(*coords, "cluster_id"), _silhouette_batches(n, sums, sq, D), "total double, points bigint")
     agg = partial.agg(F.sum("points").alias("points"), F.sum("total").alias("total"))
     return agg.select(F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points"),
                       (F.col("total") / F.col("points")).alias("silhouette"))

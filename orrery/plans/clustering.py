@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orrery.functions.hashing import seeded_hash
 from orrery.functions.vectors import feature_columns
-from orrery.operators.clustering import (assign_clusters, cluster_stats, random_partition, sample_rows,
+from orrery.operators.clustering import (assign_clusters, cluster_stats, random_partition, sample_rows, shifts,
                                          sample_seeds)
 from orrery.plans.kmeans import Fit, final_stats, fit_auto, lloyd, model_frame, persist_points
 from orrery.plans.vectors import (D, RUN_PREFIX, SEED_MODEL, TRAIN_BEFORE_MICROS, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
@@ -291,46 +291,48 @@ def run_checkpoints(lines: DataFrame, run_prefix: str) -> DataFrame:
 
 
 def resume_run(spark: SparkSession, saved_lines: DataFrame, run_prefix: str, out_dir: str, points: DataFrame,
-               d: int = D, max_step: int = MAX_ITER) -> tuple[Fit, int]:
-    """Continue a saved max-shift run from its last checkpoint.
+               d: int = D, max_step: int = MAX_ITER) -> tuple[list[list[float]], list[list[float]], int]:
+    """Continue a saved max-shift run from its last checkpoint until its stop rule holds.
 
-    The run's checkpoints are the saved model lines named ``<run_prefix><i>`` plus any ``centroid<i>`` files an
-    earlier restart wrote under ``out_dir``; the largest ``i`` is the starting point. Each new step is written as
-    ``out_dir/centroid<i>`` by the caller; existing files are never changed. Returns the fit (its steps counted
-    from the restart) and the step number of the checkpoint it started from.
+    The run's checkpoints are the saved model lines named ``<run_prefix><i>`` and the folders ``out_dir/centroid<i>`` that
+    earlier restarts wrote; the largest ``i`` is the starting point. Each step is written there as soon as it ends, and
+    existing files are never changed, so a run can be stopped and restarted at any time. If the last two checkpoints
+    already meet the rule, nothing is computed. Returns the final centroids, those of the step before, and the step.
     """
-    try:
-        written = read_model_files(spark, out_dir).withColumn(
-            "file_path", F.concat(F.lit(run_prefix), F.regexp_extract("file_path", "centroid([0-9]+)$", 1)))
-    except AnalysisException:
-        written = None
     lines = saved_lines.select("file_path", "line_no", "value")
-    if written is not None:
+    try:
+        step = F.regexp_extract("file_path", "/centroid([0-9]+)/[^/]*\\z", 1)
+        written = read_model_files(spark, out_dir).withColumn("file_path", F.concat(F.lit(run_prefix), step))
         lines = lines.unionByName(written.select("file_path", "line_no", "value"))
-    last = run_checkpoints(lines, run_prefix).agg(F.max("step")).first()[0]
-    if last is None:
+    except AnalysisException:
+        pass  # no earlier restart
+    steps = sorted(row["step"] for row in run_checkpoints(lines, run_prefix).collect())
+    if not steps:
         raise ValueError(f"no checkpoint named {run_prefix}<i>")
-    start = model_centroids(lines, f"{run_prefix}{last}", d)
-    fit = Fit("resume", start, stop="max_shift")
-    lloyd(points, [fit], d, max_iter=max(max_step - last, 0))
-    return fit, last
+    last = steps[-1]
+    fit = Fit("resume", model_centroids(lines, f"{run_prefix}{last}", d), stop="max_shift")
+    before = fit.centroids
+    if last - 1 in steps:
+        before = model_centroids(lines, f"{run_prefix}{last - 1}", d)
+        fit.converged = fit.rule_met(shifts(before, fit.centroids))
+    while not fit.converged and last < max_step:
+        before = fit.centroids
+        lloyd(points, [fit], d, max_iter=1)
+        last += 1
+        frame = model_frame(spark, fit.centroids, {"labels": label_sets(points, before)}, {"labels": "array<string>"})
+        write_centroids(frame, f"{out_dir}/centroid{last}", "csv")
+    return fit.centroids, before, last
 
 
 def kmeans_resume_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart the saved 16-dimension, k = 8 run from its last checkpoint and continue under the max-shift rule,
     writing each new step as a checkpoint: ``cluster_id, centroid, size, labels, steps`` of the last step."""
-    out_dir = scratch_path(spark, "resumed-run")
     points = persist_points(current_valid_points(spark, tables_dir, keep=("label",)))
     try:
         saved = load_table(spark, tables_dir, "model_files")
-        fit, last = resume_run(spark, saved, RUN_PREFIX, out_dir, points)
-        labels = label_sets(points, fit.history[-2]) if len(fit.history) > 1 else [[] for _ in fit.centroids]
-        for i, model in enumerate(fit.history[1:], start=1):
-            step_labels = labels if i == len(fit.history) - 1 else label_sets(points, fit.history[i - 1])
-            frame = model_frame(spark, model, {"labels": step_labels}, {"labels": "array<string>"})
-            write_centroids(frame, f"{out_dir}/centroid{last + i}", "csv")
-        size = fit.step_stats[-1].size if fit.step_stats else [0] * fit.k
-        return model_frame(spark, fit.centroids, {"size": size, "labels": labels, "steps": [last + len(fit.trace)] * fit.k},
+        model, before, last = resume_run(spark, saved, RUN_PREFIX, scratch_path(spark, "resumed-run"), points)
+        stats = final_stats(points, [Fit("final", before)], D)[0]
+        return model_frame(spark, model, {"size": stats.size, "labels": label_sets(points, before), "steps": [last] * len(model)},
                            {"size": "bigint", "labels": "array<string>", "steps": "int"})
     finally:
         points.unpersist()

@@ -23,13 +23,10 @@ from pyspark.sql import functions as F
 from orrery.functions.vectors import feature_columns
 from orrery.operators.clustering import (ClusterStats, Model, check_model_size, max_shift_threshold, nearest_rows,
                                          shifts, stats_from_rows)
-from orrery.session import checkpoint_dir
+from orrery.session import checkpoint_dir, map_batches
 from orrery.sources.local import small_frame
 
 STOP_RULES = ("total_shift", "max_shift")
-# Per-task partial rows the driver may add up itself in one step (tasks x clusters); beyond it they are merged by
-# an aggregate on the executors.
-DIRECT_MERGE_ROWS = 200_000
 DEFAULT_TOTAL_TOL = 1e-6
 
 
@@ -160,30 +157,12 @@ def _sums_ddl(d: int) -> str:
     return ", ".join(cols)
 
 
-def _merge_partials(rows, names: list[str]) -> list[dict]:
-    """Add up per-task partial rows by ``(fit, cluster)`` on the driver."""
-    acc: dict[tuple[int, int], np.ndarray] = {}
-    for r in rows:
-        key = (int(r["_fit"]), int(r["cluster_id"]))
-        values = np.array([r[c] for c in names], dtype=np.float64)
-        acc[key] = values if key not in acc else acc[key] + values
-    out = []
-    for (fit, cluster), values in acc.items():
-        row = {"_fit": fit, "cluster_id": cluster, **dict(zip(names, values.tolist()))}
-        row["_n"] = int(round(row["_n"]))
-        out.append(row)
-    return out
-
-
 def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str | None = None,
                with_sq: bool = False) -> list[ClusterStats]:
     """One Spark job: per-cluster statistics of every fit's assignment against its current centroids.
 
     Each task streams its points through ``_step_sums`` (Arrow batches, NumPy arithmetic) and emits ``k`` rows
-    per fit. When the partial rows of all tasks are few (tasks times clusters at most ``DIRECT_MERGE_ROWS``)
-    the driver adds them up itself, which saves a shuffle stage per step; otherwise a partial-then-final sum
-    merges them on the executors and ``k`` rows per fit reach the driver. Either way the driver receives a
-    number of rows bounded by the model size and task count, never by the data.
+    per fit. The executors add these up, and ``k`` rows per fit reach the driver.
     """
     check_model_size(sum(f.k * f.d for f in fits))
     models = [np.asarray(f.centroids, dtype=np.float64) for f in fits]
@@ -192,12 +171,9 @@ def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str |
     source = points.select(*cols)
     if group_col:
         source = source.where(F.col(group_col).isin(keys))
-    partial = source.mapInArrow(_step_sums(models, d, keys, with_sq), _sums_ddl(d))
+    partial = map_batches(source, _step_sums(models, d, keys, with_sq), _sums_ddl(d))
     names = ["_n", "_sse"] + [f"_s{j}" for j in range(d)] + [f"_q{j}" for j in range(d)]
-    if source.rdd.getNumPartitions() * sum(f.k for f in fits) <= DIRECT_MERGE_ROWS:
-        rows = _merge_partials(partial.collect(), names)
-    else:
-        rows = partial.groupBy("_fit", "cluster_id").agg(*[F.sum(F.col(c)).alias(c) for c in names]).collect()
+    rows = partial.groupBy("_fit", "cluster_id").agg(*[F.sum(F.col(c)).alias(c) for c in names]).collect()
     by_fit: dict[int, list] = {i: [] for i in range(len(fits))}
     for r in rows:
         by_fit[int(r["_fit"])].append(r)
@@ -251,8 +227,8 @@ def fit_auto(points: DataFrame, k: int, d: int, seed: int = 42, max_iter: int =
     """k-means with spread-out seeding: MLlib's k-means|| seeding and steps, then Lloyd steps from its centres
     until the centroids stop moving (at most ``max_iter`` steps in all).
 
-    The closing steps make the result an exact fixed point: every centroid is the mean of the points nearest to
-    it. ``steps`` counts MLlib's steps plus ours.
+    The closing steps make the result a fixed point: every centroid is the mean of the points nearest to it, but
+    for the last digits, which vary with the order in which tasks' sums are added. ``steps`` counts MLlib's steps plus ours.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -263,7 +239,7 @@ def fit_auto(points: DataFrame, k: int, d: int, seed: int = 42, max_iter: int =
     if len(centres) < k:
         raise ValueError(f"spread-out seeding found only {len(centres)} distinct centres for k = {k}")
     mllib_steps = int(model.summary.numIter)
-    fit = Fit("auto", centres, stop="total_shift", tol=0.0)
+    fit = Fit("auto", centres, stop="total_shift", tol=1e-24 * max(1.0, sum(x * x for c in centres for x in c)))
     lloyd(points, [fit], d, max_iter=max(max_iter - mllib_steps, 1))
     fit.steps += mllib_steps
     return fit

@@ -40,7 +40,7 @@ def specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measured_points(df: DataFrame, keep: tuple[str, ...] = ("specimen_id",)) -> DataFrame:
     """Rows with every measurement present, as ``*keep, _f0 .. _f3``."""
-    complete = df.where(F.greatest(*[F.col(c).isNull() for c in MEASUREMENTS]) == F.lit(False))
+    complete = df.dropna(subset=list(MEASUREMENTS))
     coords = [F.col(c).cast("double").alias(n) for c, n in zip(MEASUREMENTS, feature_columns(D), strict=True)]
     return complete.select(*keep, *coords)
 

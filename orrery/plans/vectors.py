@@ -23,7 +23,8 @@ def current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_valid_points(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("label",)) -> DataFrame:
     """Current valid vectors as ``point_id, *keep, _f0 .. _f15``."""
-    valid = V.valid_vectors(current_rows(spark, tables_dir), D)
+    payload = ("features", *(c for c in keep if c in ("label", "source")))
+    valid = V.valid_vectors(V.latest_rows(load_table(spark, tables_dir, "vectors"), payload), D)
     return V.to_coordinates(valid, D, keep=("point_id", *keep))
 
 
