@@ -18,20 +18,27 @@ from orrery.session import scratch_path
 from orrery.sources.tables import load_table
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the columns used here under their own names, so that no other one clashes with a helper column."""
+    used = ("doc_id", "text", "lang")
+    return docs.select(*[F.col(f"`{c}`").alias(c if c in used else f"_{i}") for i, c in enumerate(docs.columns)])
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on all labelled ones, does not reject."""
-    scored = quality_scores(docs, load_table(spark, tables_dir, "labels"), train=F.lit(True))
-    return scored.where("predicted = 1").select(*docs.columns)
+    plain = _plain(docs)
+    scored = quality_scores(plain, load_table(spark, tables_dir, "labels"), train=F.lit(True))
+    return scored.where("predicted = 1").select(*plain.columns).toDF(*docs.columns)
 
 
 def first_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _kept(docs, exact_duplicates(docs, snapshot=F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0))
+    return _kept(_plain(docs), exact_duplicates(docs, snapshot=F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)).toDF(*docs.columns)
 
 
 def first_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-equal texts."""
-    return _kept(docs, simhash_duplicates(docs, shingle_words=4, max_bits=4))
+    return _kept(_plain(docs), simhash_duplicates(docs, shingle_words=4, max_bits=4)).toDF(*docs.columns)
 
 
 def _kept(docs: DataFrame, report: DataFrame) -> DataFrame:
@@ -52,7 +59,8 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     rates = mixture(docs, load_table(spark, tables_dir, "labels"), LANGUAGE_WEIGHTS, at_least=1.0)
     most = rates.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     again = most.select(F.col("doc_id").alias("id"), F.explode(F.sequence(F.lit(2), "copies")).alias("copy"))
-    return docs.union(docs.join(again, F.col("doc_id") == F.col("id")).select(*docs.columns))
+    plain = _plain(docs)
+    return plain.union(plain.join(again, F.col("doc_id") == F.col("id")).select(*plain.columns)).toDF(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
