@@ -28,10 +28,6 @@ Model = list[list[float]]
 MAX_MODEL_NUMBERS = 2_000_000
 
 
-def coords_of(d: int) -> list[Column]:
-    return [F.col(c) for c in feature_columns(d)]
-
-
 def nearest_rows(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the nearest centroid of every row of ``x`` and the squared distance to it.
 

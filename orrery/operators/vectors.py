@@ -29,13 +29,6 @@ def current_from_versions(versions: DataFrame) -> DataFrame:
             .select("point_id", "row.*", "versions"))
 
 
-def current_vectors(rows: DataFrame) -> DataFrame:
-    """Corrections and re-deliveries merged into one current row per point (newest ``loaded_at``, then newest
-    ``arrived_at``). The result does not depend on arrival order, and applying the same rows again changes
-    nothing."""
-    return current_from_versions(vector_versions(rows))
-
-
 def latest_rows(rows: DataFrame, columns: tuple[str, ...] = ("features", "label", "source")) -> DataFrame:
     """One row per ``point_id``: its newest version (``loaded_at``), then its latest arrival, in one partial-then-
     final aggregate (a single shuffle; copies and many versions of a point collapse on the map side). Only

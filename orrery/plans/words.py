@@ -29,6 +29,13 @@ def run_word_count_job(spark: SparkSession, input_path: str, output_path: str, t
     return C.write_word_counts(W.word_count(lines, tokenizer=tokenizer), output_path, fmt)
 
 
+def run_word_count_folder(spark: SparkSession, input_folder: str, output_folder: str, tokenizer: str = "whitespace",
+                          fmt: str = "tsv") -> str:
+    """The batch word-count job over a folder of plain UTF-8 text files. Every line counts, equal ones too."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(input_folder)
+    return C.write_word_counts(W.word_count(lines, tokenizer=tokenizer), output_folder, fmt)
+
+
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """White-space word count of the delivered lines, written as ``word<TAB>count`` part files and read back."""
     out = run_word_count_job(spark, table_path(tables_dir, "text_lines"), scratch_path(spark, "word-count"))

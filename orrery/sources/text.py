@@ -1,26 +1,11 @@
-"""Text scan and text sink: one row per line."""
+"""Text scan: one row per line."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
-    """Read a text file or folder as one ``value`` row per line; optionally with the file each line came from."""
-    df = spark.read.text(path)
-    if with_file:
-        df = df.withColumn("file_path", F.col("_metadata.file_path"))
-    return df
-
-
-def write_lines(df: DataFrame, path: str, col: str | Column = "value", mode: str = "errorifexists") -> str:
-    """Write one text line per row (part files in ``path``) and return the path."""
-    line = F.col(col) if isinstance(col, str) else col
-    df.select(line.alias("value")).write.mode(mode).text(path)
-    return path
-
-
 def split_text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut each document's text into lines, as a line reader of text files does.
 

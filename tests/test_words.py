@@ -51,3 +51,14 @@ def test_approx_top_words_bounds(spark, sf001, duck_sf001):
     for w, c in exact.items():
         if c > cut + 0.002 * n_tokens:
             assert w in returned
+
+
+def test_word_count_of_a_text_folder(spark, tmp_path):
+    from orrery.plans.words import run_word_count_folder
+    from orrery.sources.counts import read_word_count_files
+
+    (tmp_path / "in" / "deep").mkdir(parents=True)
+    (tmp_path / "in" / "a.txt").write_bytes("One two\ttwo\r\n\n  é two\f".encode())
+    (tmp_path / "in" / "deep" / "b.txt").write_bytes(b"One two\t two")
+    out = run_word_count_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert {r["word"]: r["count"] for r in read_word_count_files(spark, out, "tsv").collect()} == {"One": 2, "two": 5, "é": 1}
