@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orrery.functions.text import space_words, whitespace_pieces
+from orrery.functions.text import space_words, whitespace_pieces, whitespace_words
 
 TOKENIZERS = ("whitespace", "space")
 
@@ -72,6 +72,21 @@ def document_frequency(counts_by_doc: DataFrame, doc_col: str = "doc_path") -> D
                                             F.sum("count").cast("bigint").alias("count"))
 
 
+def word_pairs(df: DataFrame, col: str = "value") -> DataFrame:
+    """``(word, next_word, count, share)`` of every two neighbouring words of a text; ``share`` is the pair's part of all
+    pairs that begin with the same word.
+
+    Pairs are counted before anything is grouped by first word alone, and the totals are joined back rather than taken
+    over a window, so a very frequent first word is not gathered in one task.
+    """
+    words = df.select(whitespace_words(F.col(col)).alias("words")).where(F.size("words") > 1)
+    zipped = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next_word"))
+    pairs = words.select(F.inline(zipped).alias("word", "next_word")).where(F.col("next_word").isNotNull())
+    counts = pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    return counts.join(totals, "word").select("word", "next_word", "count", (F.col("count") / F.col("total")).alias("share"))
+
+
 def token_totals(lines: DataFrame, col: str = "value") -> DataFrame:
     """One-row size summary of de-duplicated lines under both tokenizers.
 

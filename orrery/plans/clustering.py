@@ -283,6 +283,25 @@ def kmeans_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_frame(spark, fit.centroids, {"size": final.size}, {"size": "bigint"})
 
 
+def kmeans_compare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do partition-seeded and sample-seeded k-means agree? Both are fitted side by side in the same passes, each with its
+    own stop rule: ``cluster_a, cluster_b, points`` for each pair of clusters that share points. The number of steps of
+    each fit is written as a table of its own."""
+    points = persist_points(current_valid_points(spark, tables_dir, keep=()))
+    try:
+        groups = Fit("partition", partition_seeds(points, K, D, "point_id")[0], stop="max_shift")
+        sample = Fit("sample", sample_seeds(points, K, D, "point_id", SEED))
+        lloyd(points, [groups, sample], D, max_iter=MAX_ITER)
+        in_a = assign_clusters(points, groups.centroids).withColumnRenamed("cluster_id", "cluster_a").drop("sq_dist")
+        both = assign_clusters(in_a, sample.centroids).groupBy("cluster_a", F.col("cluster_id").alias("cluster_b"))
+        shared = both.agg(F.count(F.lit(1)).alias("points")).collect()  # at most k * k rows
+    finally:
+        points.unpersist()
+    steps = [(f.key, f.steps, f.converged) for f in (groups, sample)]
+    small_frame(spark, steps, "fit string, steps int, converged boolean").write.parquet(scratch_path(spark, "compared-fits"))
+    return small_frame(spark, shared, "cluster_a int, cluster_b int, points bigint")
+
+
 def run_checkpoints(lines: DataFrame, run_prefix: str) -> DataFrame:
     """``step, file_path`` of every saved checkpoint ``<run_prefix><step>`` among the model lines."""
     step = F.regexp_extract("file_path", "^" + run_prefix.replace("/", "\\/") + "([0-9]+)$", 1)

@@ -37,10 +37,23 @@ class RunStep:
     sse: list[float] = field(default_factory=list)
 
 
-def load_points(spark: SparkSession, input_path: str, output_path: str, d: int, with_label: bool = True) -> DataFrame:
-    """Read point lines (``line_id, value``), write rejected lines with their reason under ``rejected/``, and
+def read_point_lines(spark: SparkSession, input_path: str, text: bool = False) -> DataFrame:
+    """Point lines as ``line_id, value``: a Parquet table, or with ``text`` a folder of plain text files.
+
+    Lines of text files have no ids of their own, so the line itself is its id: it is what seeding hashes, and equal lines,
+    which share it, stay separate points.
+    """
+    if not text:
+        return spark.read.parquet(input_path).select("line_id", "value")
+    lines = spark.read.option("recursiveFileLookup", "true").text(input_path)
+    return lines.select(F.col("value").alias("line_id"), "value")
+
+
+def load_points(spark: SparkSession, input_path: str, output_path: str, d: int, with_label: bool = True,
+                text: bool = False) -> DataFrame:
+    """Read point lines, write rejected lines with their reason under ``rejected/``, and
     return the accepted points as ``line_id, [label,] _f0 .. _f{d-1}, fields`` (``fields`` as written)."""
-    lines = spark.read.parquet(input_path).select("line_id", "value")
+    lines = read_point_lines(spark, input_path, text)
     rejected, accepted = P.split_accepted(lines, d)
     rejected.select("line_id", "value", "reason").write.parquet(f"{output_path}/rejected")
     keep = ("line_id", "label", "fields") if with_label else ("line_id", "fields")
@@ -55,15 +68,19 @@ def _write_step(points: DataFrame, assigned_ids: DataFrame, step: RunStep, outpu
 
 
 def run_partition_kmeans(spark: SparkSession, input_path: str, output_path: str, k: int = K, d: int = D,
-                         max_iter: int = MAX_ITER, tol: float | None = None, seed: int = SEED) -> list[RunStep]:
+                         max_iter: int = MAX_ITER, tol: float | None = None, seed: int = SEED, text: bool = False,
+                         on_empty: str = "keep") -> list[RunStep]:
     """Partition-seeded k-means with the max-shift stop rule, writing ``centroid<i>`` and ``iteration<i>/`` for
-    every step ``i`` (step 0 is the seeding) under ``output_path``; returns every step's model and statistics.
+    every step ``i`` (step 0 is the seeding) under ``output_path``; returns every step's model and statistics. With
+    ``text``, the input is a folder of plain text files. A cluster without points keeps its centroid or, with
+    ``on_empty='zero'``, moves to the origin.
 
     Step ``i`` assigns points to the step ``i-1`` centroids; its statistics (sizes, sums, squares, label sets)
-    are one partial-then-final aggregate of ``k`` rows, so only ``k`` small rows per step reach the driver.
+    are one partial-then-final aggregate of ``k`` rows, so only ``k`` small rows per step reach the driver. The
+    assignment is kept until it is written, so every point is scored once a step.
     """
     tol = 0.01 * math.sqrt(k * d) if tol is None else tol
-    points = persist_points(load_points(spark, input_path, output_path, d))
+    points = persist_points(load_points(spark, input_path, output_path, d, text=text))
     try:
         grouped = CL.random_partition(points, k, "line_id", seed).withColumn("sq_dist", F.lit(0.0))
         stats = CL.cluster_stats(grouped, k, d, with_sq=True, label_col="label")
@@ -71,12 +88,13 @@ def run_partition_kmeans(spark: SparkSession, input_path: str, output_path: str,
         steps = [RunStep(0, centroids, stats, None, stats.sse_to(centroids))]
         _write_step(points, grouped, steps[0], output_path)
         for i in range(1, max_iter + 1):
-            assigned = CL.assign_clusters(points, centroids, d)
+            assigned = CL.assign_clusters(points, centroids, d).persist()
             stats = CL.cluster_stats(assigned, k, d, with_sq=True, label_col="label")
-            new = stats.means(centroids, "keep")
+            new = stats.means(centroids, on_empty)
             moved = [math.sqrt(x) for x in CL.shifts(centroids, new)]
             steps.append(RunStep(i, new, stats, moved, stats.sse_to(new)))
             _write_step(points, assigned, steps[-1], output_path)
+            assigned.unpersist()
             centroids = new
             if max(moved) <= tol:
                 break
@@ -89,14 +107,19 @@ def _job_output(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
+def last_step(spark: SparkSession, steps: list[RunStep]) -> DataFrame:
+    """``cluster_id, centroid, size, labels, steps`` of a partition-seeded run's last step."""
+    last = steps[-1]
+    return model_frame(spark, last.centroids,
+                       {"size": last.stats.size, "labels": last.stats.labels, "steps": [last.iteration] * len(last.centroids)},
+                       {"size": "bigint", "labels": "array<string>", "steps": "int"})
+
+
 def kmeans_partition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition-seeded k-means (k = 3) of the point lines, with every step written as text:
     ``cluster_id, centroid, size, labels, steps`` of the last step."""
     steps = run_partition_kmeans(spark, table_path(tables_dir, "point_lines"), _job_output(spark, "partition-job"))
-    last = steps[-1]
-    return model_frame(spark, last.centroids,
-                       {"size": last.stats.size, "labels": last.stats.labels, "steps": [last.iteration] * K},
-                       {"size": "bigint", "labels": "array<string>", "steps": "int"})
+    return last_step(spark, steps)
 
 
 HISTORY_DDL = ("iteration int, cluster_id int, centroid array<double>, size bigint, labels array<string>, "
@@ -118,12 +141,13 @@ def kmeans_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sample_kmeans(spark: SparkSession, input_path: str, output_path: str, k: int = K, d: int = D,
-                      max_iter: int = MAX_ITER, seed: int = SEED) -> tuple[Fit, CL.ClusterStats]:
+                      max_iter: int = MAX_ITER, seed: int = SEED, text: bool = False) -> tuple[Fit, CL.ClusterStats]:
     """Sample-seeded k-means with the total-shift stop rule over point lines (labels dropped); writes the final
-    centroids as one text file of ``(x1, ..., xd)`` lines in cluster order under ``output_path/centroids``."""
-    points = persist_points(load_points(spark, input_path, output_path, d, with_label=False).drop("fields"))
+    centroids as one text file of ``(x1, ..., xd)`` lines in cluster order under ``output_path/centroids``. With ``text``,
+    the input is a folder of plain text files, and the seeds are different lines."""
+    points = persist_points(load_points(spark, input_path, output_path, d, with_label=False, text=text).drop("fields"))
     try:
-        seeds = CL.sample_seeds(points, k, d, "line_id", seed)
+        seeds = CL.sample_seeds(points.distinct() if text else points, k, d, "line_id", seed)
         fit = Fit("fit", seeds, stop="total_shift")
         lloyd(points, [fit], d, max_iter=max_iter)
         final = final_stats(points, [fit], d)[0]
@@ -135,6 +159,10 @@ def run_sample_kmeans(spark: SparkSession, input_path: str, output_path: str, k:
 
 def kmeans_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample-seeded k-means (k = 3) of the point lines: ``cluster_id, centroid, size, steps``."""
-    fit, final = run_sample_kmeans(spark, table_path(tables_dir, "point_lines"), _job_output(spark, "sample-job"))
-    return model_frame(spark, fit.centroids, {"size": final.size, "steps": [fit.steps] * K},
+    return sized_model(spark, *run_sample_kmeans(spark, table_path(tables_dir, "point_lines"), _job_output(spark, "sample-job")))
+
+
+def sized_model(spark: SparkSession, fit: Fit, final: CL.ClusterStats) -> DataFrame:
+    """``cluster_id, centroid, size, steps`` of a fit."""
+    return model_frame(spark, fit.centroids, {"size": final.size, "steps": [fit.steps] * fit.k},
                        {"size": "bigint", "steps": "int"})

@@ -136,6 +136,11 @@ def split_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_text_lines(load_table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+def word_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which word follows which in the delivered lines: ``word, next_word, count, share``."""
+    return W.word_pairs(delivered_lines(spark, tables_dir))
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct white-space words (HyperLogLog++, 0.5% standard error) and exact tokens."""
     return W.approx_distinct_words(delivered_lines(spark, tables_dir))
@@ -180,6 +185,11 @@ TOKEN_TOTALS_SQL = f"""SELECT
   (SELECT count(*) FROM ({_SP_WORDS_SQL}))::BIGINT AS sp_tokens,
   (SELECT count(DISTINCT word) FROM ({_SP_WORDS_SQL}))::BIGINT AS sp_distinct,
   (SELECT count(*) FROM ({_SP_WORDS_SQL}) WHERE word = '')::BIGINT AS sp_empty"""
+WORD_PAIRS_SQL = f"""SELECT word, next_word, count, count / sum(count) OVER (PARTITION BY word) AS share FROM (
+  SELECT p.word, p.next_word, count(*)::BIGINT AS count FROM (
+    SELECT unnest(w[1:len(w) - 1]) AS word, unnest(w[2:]) AS next_word FROM (
+      SELECT list_filter(regexp_split_to_array(value, '[ \\t\\n\\r\\f]+'), lambda x: x <> '') AS w
+      FROM ({_DISTINCT_LINES_SQL}) WHERE value IS NOT NULL) WHERE len(w) > 1) p GROUP BY ALL)"""
 WRITE_WORD_COUNTS_TSV_SQL = f"SELECT word || chr(9) || count::VARCHAR AS line FROM ({WORD_COUNT_SQL})"
 WRITE_WORD_COUNTS_TUPLE_SQL = f"SELECT '(' || word || ',' || count::VARCHAR || ')' AS line FROM ({SPACE_WORD_COUNT_SQL})"
 _SAVED_COUNTS_SQL = """SELECT regexp_extract(value, '^\\((.*),([0-9]+)\\)$', 1) AS word,

@@ -28,21 +28,26 @@ def write_assignments(assigned: DataFrame, path: str, fields_col: str = "fields"
 
 
 def parse_assignment_lines(lines: DataFrame, d: int, col: str = "value", path_col: str = "file_path") -> DataFrame:
-    """``*other columns, iteration, cluster_id, features, label`` from assignment lines; other shapes dropped.
+    """``*other columns, iteration, cluster_id, features, label`` from assignment lines; other shapes dropped."""
+    return read_assignment_lines(lines, d, col, path_col).where("readable").drop("readable")
+
+
+def read_assignment_lines(lines: DataFrame, d: int, col: str = "value", path_col: str = "file_path") -> DataFrame:
+    """Every line with ``iteration, cluster_id, features, label, readable``; lines of another shape are not ``readable``.
 
     ``iteration`` is the number after ``iteration`` in the file path (null when absent), ``cluster_id`` is
     0-based, the ``d`` features ignore surrounding white space and the label is the last field as written.
     """
     value = F.col(col)
-    shaped = value.rlike(ASSIGNMENT_LINE)
+    shaped = F.coalesce(value.rlike(ASSIGNMENT_LINE), F.lit(False))
     rest = F.split(F.regexp_extract(value, ASSIGNMENT_LINE, 2), ",", -1)
     features = F.array(*[to_double(F.get(rest, j)) for j in range(d)])
-    out = lines.where(F.coalesce(shaped, F.lit(False))).select(
+    out = lines.select(
         "*",
         F.regexp_extract(F.col(path_col), "iteration([0-9]+)", 1).try_cast("int").alias("iteration"),
         (F.regexp_extract(value, ASSIGNMENT_LINE, 1).try_cast("int") - 1).alias("cluster_id"),
-        features.alias("features"), F.get(rest, d).alias("label"), (F.size(rest) == d + 1).alias("_shape"))
+        features.alias("features"), F.get(rest, d).alias("label"), (shaped & (F.size(rest) == d + 1)).alias("_shape"))
     ok = F.col("_shape") & F.col("cluster_id").isNotNull()
     for j in range(d):
         ok = ok & F.get(F.col("features"), j).isNotNull()
-    return out.where(ok).drop("_shape")
+    return out.withColumn("readable", ok).drop("_shape")

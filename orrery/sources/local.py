@@ -1,32 +1,21 @@
-"""Small DataFrames built from a few rows held by the Spark driver (models, traces, one-row summaries).
-
-The rows become literal structs expanded by ``inline`` over a one-row range, so the frame lives entirely in the
-JVM: no Python RDD, no Python worker, and joins or unions with it plan like any small table.
-"""
+"""Small DataFrames built from a few rows held by the Spark driver (models, traces, one-row summaries)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-
-def _literal(value, data_type: DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(data_type)
-    if isinstance(data_type, ArrayType):
-        items = [_literal(v, data_type.elementType) for v in value]
-        return (F.array(*items) if items else F.array()).cast(data_type)
-    return F.lit(value).cast(data_type)
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
-    """A DataFrame of ``rows`` (tuples in schema order) with the schema given as DDL text."""
+    """A DataFrame of ``rows`` (tuples in schema order) with the schema given as DDL text.
+
+    The rows travel as one Arrow table and become a local table, whose size Spark knows when it plans a join.
+    """
     schema = StructType.fromDDL(ddl)
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    structs = [F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields, strict=True)])
-               for row in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    arrow = to_arrow_schema(schema)
+    columns = [pa.array([row[i] for row in rows], type=field.type) for i, field in enumerate(arrow)]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, schema=arrow), schema=schema)

@@ -17,6 +17,7 @@ CASES = [
     (P.write_word_counts_tuple, P.WRITE_WORD_COUNTS_TUPLE_SQL, ["line"]),
     (P.read_word_counts, P.READ_WORD_COUNTS_SQL, ["word", "count"]),
     (P.word_count_merge, P.WORD_COUNT_MERGE_SQL, ["word", "count"]),
+    (P.word_pairs_job, P.WORD_PAIRS_SQL, ["word", "next_word", "count", "share"]),
     (P.split_document_lines, P.SPLIT_DOCUMENT_LINES_SQL, ["doc_id", "line_no", "value"]),
 ]
 
