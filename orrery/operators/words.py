@@ -113,6 +113,19 @@ def approx_distinct_words(df: DataFrame, col: str = "value", rsd: float = 0.005)
                      F.count(F.lit(1)).alias("tokens"))
 
 
+def approx_top_words(df: DataFrame, n: int = 100, col: str = "value", tracked: int = 20_000) -> DataFrame:
+    """``(rank, word, estimate)`` of about the ``n`` most frequent words, from a frequent-items sketch.
+
+    Each task keeps at most ``tracked`` words and only the sketches are merged, so the words themselves are never shuffled.
+    An estimate is off by at most about ``3 / tracked`` of all words.
+    """
+    words = explode_words(df, col, "whitespace")
+    top = words.agg(F.expr(f"approx_top_k(word, {int(n)}, {int(tracked)})").alias("top"))
+    ranked = top.select(F.posexplode("top").alias("place", "found"))
+    return ranked.select((F.col("place") + 1).alias("rank"), F.col("found.item").alias("word"),
+                         F.col("found.count").cast("double").alias("estimate"))
+
+
 def merge_counts(*parts: DataFrame) -> DataFrame:
     """Add up several ``(word, count)`` tables into one: a union and one aggregate, no join."""
     merged = parts[0].select("word", "count")

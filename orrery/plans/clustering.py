@@ -4,13 +4,14 @@ saved centroid file, or by spread-out (k-means++ style) seeding, plus scoring ag
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.hashing import seeded_hash
 from orrery.functions.vectors import feature_columns
 from orrery.operators.clustering import (assign_clusters, cluster_stats, random_partition, sample_rows, shifts,
                                          sample_seeds)
+from orrery.plans.grouped import fit_groups
 from orrery.plans.kmeans import Fit, final_stats, fit_auto, lloyd, model_frame, persist_points
 from orrery.plans.vectors import (D, RUN_PREFIX, SEED_MODEL, TRAIN_BEFORE_MICROS, TUPLE_MODEL, VALID_SQL, csv_model_sql, current_valid_points,
                                   nearest_sql, saved_model, tuple_model_sql)
@@ -219,27 +220,9 @@ def kmeans_best_of_restarts(spark: SparkSession, tables_dir: str, seeds: range =
 
 
 def kmeans_per_source(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
-    """A separate sample-seeded k-means (k = 4) for the points of each source, all sources fitted in the same
-    passes: ``source, cluster_id, centroid, size, steps``. Sources with fewer than k points have no rows."""
-    points = persist_points(current_valid_points(spark, tables_dir, keep=("source",)))
-    try:
-        h = seeded_hash("point_id", SEED)
-        w = Window.partitionBy("source").orderBy("_h", "point_id")
-        seeds = (points.withColumn("_h", h).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-                 .select("source", "_r", *feature_columns(D)).collect())
-        by_source: dict[str, list] = {}
-        for r in sorted(seeds, key=lambda r: (r["source"], r["_r"])):
-            by_source.setdefault(r["source"], []).append([float(r[c]) for c in feature_columns(D)])
-        fits = [Fit(s, c) for s, c in sorted(by_source.items()) if len(c) == k]
-        if not fits:
-            return small_frame(spark, [], "source string, cluster_id int, centroid array<double>, size bigint, steps int")
-        lloyd(points, fits, D, max_iter=MAX_ITER, group_col="source")
-        final = final_stats(points, fits, D, group_col="source")
-    finally:
-        points.unpersist()
-    rows = [(f.key, i, [float(x) for x in c], st.size[i], f.steps)
-            for f, st in zip(fits, final) for i, c in enumerate(f.centroids)]
-    return small_frame(spark, rows, "source string, cluster_id int, centroid array<double>, size bigint, steps int")
+    """A separate sample-seeded k-means (k = 4) for the points of each source: ``source, cluster_id, centroid, size,
+    steps``. Sources with fewer than k points have no rows."""
+    return fit_groups(current_valid_points(spark, tables_dir, keep=("source",)), "source", "point_id", k, D, SEED, MAX_ITER)
 
 
 def kmeans_predict(spark: SparkSession, tables_dir: str) -> DataFrame:

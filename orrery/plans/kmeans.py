@@ -4,8 +4,7 @@ Each step is one Spark job over the persisted point table: every task assigns it
 and emits per-cluster partial sums, a tiny shuffle merges them, and only ``k * d`` sums per fit reach the driver,
 which applies the stop rule. The query plan is identical at every step, and points never leave the executors.
 
-Several fits can share one pass: fits over the same points (different ``k`` or different seeds) are evaluated
-side by side, and fits over disjoint groups of points (one per source, say) are chosen per row by group.
+Several fits over the same points (different ``k`` or different seeds) share each pass, evaluated side by side.
 """
 
 from __future__ import annotations
@@ -94,7 +93,7 @@ def persist_points(points: DataFrame, durable: bool | None = None) -> DataFrame:
     return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _step_sums(models: list[np.ndarray], d: int, group_keys: list | None, with_sq: bool):
+def _step_sums(models: list[np.ndarray], d: int, with_sq: bool):
     """Per-task function of one k-means pass: assign each point of a task to its nearest centroid and emit
     per-cluster partial sums, ``k`` rows per fit per task.
 
@@ -108,22 +107,16 @@ def _step_sums(models: list[np.ndarray], d: int, group_keys: list | None, with_s
             if batch.num_rows == 0:
                 continue
             x = np.column_stack([batch.column(j).to_numpy(zero_copy_only=False) for j in range(d)])
-            groups = None
-            if group_keys is not None:
-                groups = np.asarray(batch.column(d).to_pylist(), dtype=object)
             for fi, centroids in enumerate(models):
-                rows = x if groups is None else x[groups == group_keys[fi]]
-                if len(rows) == 0:
-                    continue
                 k = len(centroids)
-                best, dist = nearest_rows(rows, centroids)
+                best, dist = nearest_rows(x, centroids)
                 n, sse, sums, sq = acc[fi]
                 n += np.bincount(best, minlength=k)
                 sse += np.bincount(best, weights=dist, minlength=k)
                 for j in range(d):
-                    sums[:, j] += np.bincount(best, weights=rows[:, j], minlength=k)
+                    sums[:, j] += np.bincount(best, weights=x[:, j], minlength=k)
                     if with_sq:
-                        sq[:, j] += np.bincount(best, weights=rows[:, j] * rows[:, j], minlength=k)
+                        sq[:, j] += np.bincount(best, weights=x[:, j] * x[:, j], minlength=k)
         out = {"_fit": [], "cluster_id": [], "_n": [], "_sse": []}
         for j in range(d):
             out[f"_s{j}"] = []
@@ -157,8 +150,7 @@ def _sums_ddl(d: int) -> str:
     return ", ".join(cols)
 
 
-def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str | None = None,
-               with_sq: bool = False) -> list[ClusterStats]:
+def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, with_sq: bool = False) -> list[ClusterStats]:
     """One Spark job: per-cluster statistics of every fit's assignment against its current centroids.
 
     Each task streams its points through ``_step_sums`` (Arrow batches, NumPy arithmetic) and emits ``k`` rows
@@ -166,12 +158,7 @@ def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str |
     """
     check_model_size(sum(f.k * f.d for f in fits))
     models = [np.asarray(f.centroids, dtype=np.float64) for f in fits]
-    keys = [f.key for f in fits] if group_col else None
-    cols = feature_columns(d) + ([group_col] if group_col else [])
-    source = points.select(*cols)
-    if group_col:
-        source = source.where(F.col(group_col).isin(keys))
-    partial = map_batches(source, _step_sums(models, d, keys, with_sq), _sums_ddl(d))
+    partial = map_batches(points.select(*feature_columns(d)), _step_sums(models, d, with_sq), _sums_ddl(d))
     names = ["_n", "_sse"] + [f"_s{j}" for j in range(d)] + [f"_q{j}" for j in range(d)]
     rows = partial.groupBy("_fit", "cluster_id").agg(*[F.sum(F.col(c)).alias(c) for c in names]).collect()
     by_fit: dict[int, list] = {i: [] for i in range(len(fits))}
@@ -181,7 +168,7 @@ def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str |
 
 
 def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, on_empty: str = "keep",
-          group_col: str | None = None, with_sq: bool = False) -> list[Fit]:
+          with_sq: bool = False) -> list[Fit]:
     """Run every fit until its stop rule holds or ``max_iter`` steps have run; converged fits stop taking part.
 
     Step ``i`` assigns points to the step ``i-1`` centroids and moves each centroid to the mean of its points.
@@ -191,7 +178,7 @@ def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, o
     step = 0
     while active and step < max_iter:
         step += 1
-        stats = pass_stats(points, active, d, group_col, with_sq)
+        stats = pass_stats(points, active, d, with_sq)
         for f, st in zip(active, stats):
             new = st.means(f.centroids, on_empty)
             sq = shifts(f.centroids, new)
@@ -206,10 +193,9 @@ def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, o
     return list(fits)
 
 
-def final_stats(points: DataFrame, fits: Sequence[Fit], d: int, group_col: str | None = None,
-                with_sq: bool = False) -> list[ClusterStats]:
+def final_stats(points: DataFrame, fits: Sequence[Fit], d: int, with_sq: bool = False) -> list[ClusterStats]:
     """Sizes and squared error of the points nearest each fit's final centroids (one more pass)."""
-    return pass_stats(points, fits, d, group_col, with_sq)
+    return pass_stats(points, fits, d, with_sq)
 
 
 def model_frame(spark: SparkSession, centroids: Model, extra: dict[str, Sequence] | None = None,

@@ -11,6 +11,7 @@ from orrery.functions.vectors import feature_columns, is_valid_vector
 from orrery.operators import clustering as CL
 from orrery.operators import points as P
 from orrery.operators import vectors as V
+from orrery.operators.ranking import number_in_order
 from orrery.plans.vectors import (CURRENT_SQL, D, RUN_PREFIX, TUPLE_MODEL, VALID_SQL, current_rows,
                                   current_valid_points, nearest_sql, saved_model, tuple_model_sql)
 from orrery.session import scratch_path
@@ -46,12 +47,11 @@ def centroid_shift(spark: SparkSession, tables_dir: str, old_step: int = 2, new_
 
 def label_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean vector and count of current valid vectors per non-null label; labels in code-point order are
-    clusters 0, 1, ...: ``cluster_id, label, centroid, size``. One partial-then-final aggregate; the numbering
-    window runs over one row per label."""
+    clusters 0, 1, ...: ``cluster_id, label, centroid, size``. One partial-then-final aggregate."""
     points = current_valid_points(spark, tables_dir, keep=("label",)).where(F.col("label").isNotNull())
     means = points.groupBy("label").agg(F.count(F.lit(1)).alias("size"),
                                         *[F.avg(c).alias(c) for c in feature_columns(D)])
-    numbered = means.withColumn("cluster_id", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
+    numbered = number_in_order(means, "label", "cluster_id")
     return numbered.select("cluster_id", "label", F.array(*[F.col(c) for c in feature_columns(D)]).alias("centroid"),
                            "size")
 

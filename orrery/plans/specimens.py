@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.vectors import feature_columns
 from orrery.operators import clustering as CL
+from orrery.operators.ranking import number_in_order
 from orrery.plans.kmeans import Fit, final_stats, fit_auto, lloyd, model_frame, persist_points
 from orrery.session import scratch_path
 from orrery.sources.tables import load_table
@@ -25,12 +26,10 @@ def assemble_features(df: DataFrame, cols: tuple[str, ...] = MEASUREMENTS, label
 def encode_labels(df: DataFrame, label_col: str = "label", id_col: str = "specimen_id") -> DataFrame:
     """``id, label, label_code``: distinct non-null labels numbered 0, 1, ... in code-point order; null is -1.
 
-    The distinct labels are one partial-then-final aggregate; the numbering window runs over one row per label,
-    and the codes are joined back by label (adaptive execution broadcasts the code table when it is small).
+    The codes are joined back by label (adaptive execution broadcasts the code table when it is small).
     """
     labels = df.where(F.col(label_col).isNotNull()).select(label_col).distinct()
-    codes = labels.withColumn("label_code", (F.row_number().over(Window.orderBy(label_col)) - 1).cast("int"))
-    joined = df.select(id_col, label_col).join(codes, label_col, "left")
+    joined = df.select(id_col, label_col).join(number_in_order(labels, label_col, "label_code"), label_col, "left")
     return joined.select(id_col, label_col, F.coalesce(F.col("label_code"), F.lit(-1)).alias("label_code"))
 
 

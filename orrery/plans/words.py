@@ -147,13 +147,8 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent white-space words with count estimates: ``rank, word, estimate``.
-
-    The estimate is the exact count from the partially aggregated word count, so it meets any error bound; the
-    ranking is a per-task top-n merge, never a full sort.
-    """
-    top = W.top_words(word_counts(spark, tables_dir), n)
-    return top.select("rank", "word", F.col("count").cast("double").alias("estimate"))
+    """About the ``n`` most frequent white-space words with count estimates: ``rank, word, estimate``."""
+    return W.approx_top_words(delivered_lines(spark, tables_dir), n)
 
 
 # Reference SQL (DuckDB, tables as views) for the exactly defined word jobs.
