@@ -9,6 +9,7 @@ from orrery.plans.streams import deliver_in_slices
 from orrery.plans.vectors import D, RUN_PREFIX, SEED_MODEL, current_valid_points, saved_model
 from orrery.sources.tables import load_table
 from orrery.streaming import jobs as S
+from orrery.streaming import upsert
 
 
 def test_resumed_run_continues_from_its_own_files(spark, sf0001, tmp_path):
@@ -40,3 +41,39 @@ def test_decay_acts_on_every_delivery_and_a_repeated_batch_changes_nothing(spark
         seen |= new
         expected = expected * 0.5 + len(new)
         assert abs(weights[batch] - expected) < 1e-6
+
+
+def test_hourly_windows_are_written_once_across_restarts(spark, tmp_path):
+    inbox, out, late, cp = (str(tmp_path / name) for name in ("in", "out", "late", "cp"))
+
+    def deliver(rows):
+        times = "line_id, value, timestamp(written_at) AS written_at, timestamp(ingested_at) AS ingested_at"
+        df = spark.createDataFrame(rows, "line_id long, value string, written_at string, ingested_at string")
+        df.selectExpr(*times.split(", ")).coalesce(1).write.mode("append").parquet(inbox)
+
+    def run(close=False):
+        S.hourly_word_count(spark, inbox, out, late, checkpoint=cp, close=close)
+        return sorted((r["window_start"].hour, r["word"], r["count"]) for r in S.read_hourly_word_count(spark, out).collect())
+
+    deliver([(1, "a b", "2026-01-01 01:10:00", "2026-01-01 01:10:05"), (1, "a b", "2026-01-01 01:10:00", "2026-01-01 01:10:05")])
+    assert run() == []  # the window can still change
+    deliver([(2, "a", "2026-01-01 01:50:00", "2026-01-01 03:40:00"), (3, "c", "2026-01-01 05:00:00", "2026-01-01 05:00:01"),
+             (4, "late", "2026-01-01 01:20:00", "2026-01-01 05:00:02"), (5, "untimed", None, "2026-01-01 05:00:03")])
+    assert run() == [(1, "a", 2), (1, "b", 1)]
+    assert run() == [(1, "a", 2), (1, "b", 1)]
+    assert run(close=True) == [(1, "a", 2), (1, "b", 1), (5, "c", 1)]
+    assert sorted(r["line_id"] for r in spark.read.parquet(late).collect()) == [4, 5]
+
+
+def test_keyed_stream_tables_read_the_same_after_merges_and_repeated_batches(spark, tmp_path):
+    path, current = str(tmp_path / "table"), {}
+    rng = np.random.default_rng(2)
+    for batch in range(7):
+        rows = {int(key): batch * 100 + int(key) for key in rng.integers(0, 12, 5)}
+        current |= rows
+        df = spark.createDataFrame([(k, v, batch) for k, v in rows.items()], "key int, value int, version int")
+        for _ in range(2 if batch in (2, 5) else 1):  # a merging batch may run again
+            upsert.write_batch(df, batch, path, ["key"], ["version"], merge_every=3)
+        table = upsert.read_latest(spark, path, ["key"], ["version"], ["key", "value"]).collect()
+        assert {r["key"]: r["value"] for r in table} == current
+    assert spark.read.parquet(f"{path}/merged").select("upto").distinct().count() == 2
