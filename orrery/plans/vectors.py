@@ -8,6 +8,7 @@ from orrery.operators import vectors as V
 from orrery.session import scratch_path
 from orrery.sources.models import model_centroids
 from orrery.sources.tables import load_table
+from orrery.sources.versions import current_folder, publish
 
 D = 16  # dimensions of the vector table
 SEED_MODEL = "init/vec16-k12/centroids"
@@ -32,13 +33,18 @@ def saved_model(spark: SparkSession, tables_dir: str, name: str, d: int = D) ->
     return model_centroids(load_table(spark, tables_dir, "model_files"), name, d)
 
 
+def upsert_vectors(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Merge delivered vector rows into the version table at ``path`` and return the current row of every point. Deliveries
+    may come in any order and more than once."""
+    stored = current_folder(spark, path)
+    merged = V.upsert_versions(spark.read.parquet(stored) if stored else None, rows)
+    return V.current_from_versions(spark.read.parquet(publish(merged, path)))
+
+
 def current_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert of all vector rows into a version table keyed by ``(point_id, loaded_at)``, stored as Parquet, and
-    the current row per point read from it: ``point_id, features, label, source, loaded_at, versions``."""
-    versions = V.upsert_versions(None, load_table(spark, tables_dir, "vectors"))
-    path = scratch_path(spark, "vector-versions")
-    versions.write.parquet(path)
-    current = V.current_from_versions(spark.read.parquet(path))
+    """Upsert of all vector rows into a new table, and the current row per point read from it:
+    ``point_id, features, label, source, loaded_at, versions``."""
+    current = upsert_vectors(spark, scratch_path(spark, "vector-versions"), load_table(spark, tables_dir, "vectors"))
     return current.select("point_id", "features", "label", "source", "loaded_at", "versions")
 
 

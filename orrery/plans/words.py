@@ -15,6 +15,7 @@ from orrery.session import scratch_path
 from orrery.sources import counts as C
 from orrery.sources.tables import load_table, table_path
 from orrery.sources.text import split_text_lines
+from orrery.sources.versions import current_folder, publish
 
 
 def delivered_lines(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("value",)) -> DataFrame:
@@ -102,7 +103,9 @@ def write_word_counts_tuple(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word-count scan of the saved ``(word,count)`` lines: ``word, count`` summed over lines."""
+    """Word-count scan of the saved ``(word,count)`` lines: ``word, count`` summed over lines. Lines that cannot be read are
+    listed in a table of their own."""
+    invalid_saved_count_lines(spark, tables_dir).write.parquet(scratch_path(spark, "invalid-count-lines"))
     return C.read_word_counts(load_table(spark, tables_dir, "saved_counts"))
 
 
@@ -123,12 +126,20 @@ def merge_word_counts(saved_lines: DataFrame, new_lines: DataFrame) -> DataFrame
     return W.merge_counts(saved, new)
 
 
+def add_to_totals(spark: SparkSession, totals: str, new_lines: DataFrame) -> DataFrame:
+    """Count newly delivered lines into the saved totals at ``totals`` and make the sums the current version:
+    ``word, count``. Totals are stored as ``(word,count)`` part files."""
+    saved = spark.read.option("lineSep", "\n").text(current_folder(spark, totals))
+    folder = publish(merge_word_counts(saved, new_lines), totals, lambda counts, path: C.write_word_counts(counts, path, "tuple"))
+    return C.read_word_count_files(spark, folder, "tuple")
+
+
 def word_count_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental word count: saved totals merged with the delivered lines' counts, written as the new totals
-    (``(word,count)`` part files, replacing the saved version by writing a new one) and read back."""
-    merged = merge_word_counts(load_table(spark, tables_dir, "saved_counts"), delivered_lines(spark, tables_dir))
-    out = C.write_word_counts(merged, scratch_path(spark, "counts-merged"), "tuple")
-    return C.read_word_count_files(spark, out, "tuple")
+    """Incremental word count: the delivered lines' words added to the saved totals, which the sums replace:
+    ``word, count``."""
+    totals = scratch_path(spark, "word-totals")
+    publish(load_table(spark, tables_dir, "saved_counts").select("value"), totals, lambda lines, path: lines.write.text(path))
+    return add_to_totals(spark, totals, delivered_lines(spark, tables_dir))
 
 
 def split_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
