@@ -35,22 +35,23 @@ def argument_errors(name: Column, arguments: Column, tools: dict[str, dict[str,
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``call_id`` and ``level`` of each call: 0 if it uses no other, else one more than the highest that it uses.
+    """``call`` and ``level`` of each call: 0 if it uses no other, else one more than the highest that it uses.
 
-    Unknown calls are not waited for. Calls that wait for each other in a circle have no level. One pass a level.
+    ``calls`` needs ``call``, which tells calls apart, and ``uses``, an array of such values. Unknown calls are not waited
+    for. Calls that wait for each other in a circle have no level. One pass a level.
     """
-    ids = keep(calls.select("call_id").distinct())
-    uses = keep(calls.select("call_id", F.explode("uses").alias("used")).distinct().join(ids.select(F.col("call_id").alias("used")), "used"))
-    done = keep(ids.join(uses, "call_id", "left_anti").withColumn("level", F.lit(0)))
-    waiting, level = keep(uses.select("call_id").distinct()), 0
+    ids = keep(calls.select("call").distinct())
+    uses = keep(calls.select("call", F.explode("uses").alias("used")).distinct().join(ids.select(F.col("call").alias("used")), "used"))
+    done = keep(ids.join(uses, "call", "left_anti").withColumn("level", F.lit(0)))
+    waiting, level = keep(uses.select("call").distinct()), 0
     while not waiting.isEmpty():
         level += 1
-        open_uses = uses.join(waiting, "call_id", "left_semi").join(done.select(F.col("call_id").alias("used")), "used", "left_anti")
-        ready = keep(waiting.join(open_uses, "call_id", "left_anti"))
+        open_uses = uses.join(waiting, "call", "left_semi").join(done.select(F.col("call").alias("used")), "used", "left_anti")
+        ready = keep(waiting.join(open_uses, "call", "left_anti"))
         if ready.isEmpty():
             break
         done = keep(done.union(ready.withColumn("level", F.lit(level))))
-        waiting = keep(waiting.join(ready, "call_id", "left_anti"))
+        waiting = keep(waiting.join(ready, "call", "left_anti"))
     return done.union(waiting.withColumn("level", F.lit(None).cast("int")))
 
 
@@ -58,18 +59,21 @@ def format_chats(messages: DataFrame, tools: dict[str, dict[str, tuple[str, bool
     """One canonical JSON object for each message that is not a linked result.
 
     ``messages`` needs ``conv_id``, ``turn``, ``role``, ``text``, ``call_id``, ``tool``, ``arguments`` (JSON text) and ``uses``
-    (ids of other calls). A row with a ``tool`` is a call; one of role ``tool`` is the result for its ``call_id``. Returns
-    ``conv_id``, ``turn``, ``level``, ``json`` and ``errors``. A call's JSON holds its result. Repeated results of a call count
-    once (the first by turn and text); a result without a call, a call without a result or with bad arguments, and a circle
-    of calls are reported in ``errors``. Keys are in alphabetical order, without spaces, and null fields are left out.
+    (ids of other calls). A row with a ``tool`` is a call; one of role ``tool`` is the result for its ``call_id``. Identifiers
+    count within their conversation; rows without a ``conv_id`` are one conversation. Returns ``conv_id``, ``turn``, ``level``,
+    ``json`` and ``errors``. A call's JSON holds its first result by turn and text; each further one is a message of its own.
+    Such a repeated result, a result without a call, a call without a result or with bad arguments, and a circle of calls are
+    reported in ``errors``. Keys are in alphabetical order, without spaces, and null fields are left out.
     """
-    rows = keep(messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "uses"))
+    name = lambda call_id: F.struct(F.col("conv_id").alias("conv_id"), call_id.alias("call_id"))  # equal also where both lack a conv_id
+    rows = keep(messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments", name(F.col("call_id")).alias("call"),
+                                F.transform("uses", name).alias("uses"), F.monotonically_increasing_id().alias("row")))
     calls = rows.where("tool IS NOT NULL")
     answers = rows.where("role = 'tool' AND tool IS NULL")
     others = rows.where("tool IS NULL AND NOT (role <=> 'tool')")
-    first = answers.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct("turn", "text")).alias("answer"))
+    first = answers.where("call_id IS NOT NULL").groupBy("call").agg(F.min(F.struct("turn", "text", "row")).alias("answer"))
     named = calls.where("call_id IS NOT NULL")
-    linked = calls.join(first, "call_id", "left").join(call_levels(named), "call_id", "left")
+    linked = calls.join(first, "call", "left").join(call_levels(named), "call", "left")
     arguments = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.to_json(F.struct(F.col("arguments").alias("text"))))
     quoted = lambda column: F.substring(F.to_json(F.struct(F.col(column).alias("a"))), F.lit(6), F.length(F.to_json(F.struct(F.col(column).alias("a")))) - 6)
     parts = [F.concat(F.lit('"arguments":'), arguments), *(F.when(F.col(c).isNotNull(), F.concat(F.lit(f'"{key}":'), quoted(c)))
@@ -77,8 +81,10 @@ def format_chats(messages: DataFrame, tools: dict[str, dict[str, tuple[str, bool
     errors = F.concat(argument_errors(F.col("tool"), F.col("arguments"), tools), F.array_compact(F.array(
         F.when(F.col("answer").isNull(), "no result"), F.when(F.col("level").isNull() & F.col("call_id").isNotNull(), "circular use"),
         F.when(F.col("call_id").isNull(), "no identifier"))))
-    orphans = answers.join(named.select("call_id").distinct(), "call_id", "left_anti")
+    used = first.join(named.select("call").distinct(), "call", "left_semi")
+    unused = answers.join(used, "call", "left").where("answer IS NULL OR answer.row <> row")
+    reason = F.when(F.col("answer").isNull(), "no call").otherwise("repeated result")
     plain = F.to_json(F.struct(F.col("call_id").alias("call_id"), F.col("text").alias("content"), F.col("role").alias("role")))
     return (linked.select("conv_id", "turn", "level", F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")).alias("json"), errors.alias("errors"))
             .unionByName(others.select("conv_id", "turn", F.lit(0).alias("level"), plain.alias("json"), F.array().cast("array<string>").alias("errors")))
-            .unionByName(orphans.select("conv_id", "turn", F.lit(0).alias("level"), plain.alias("json"), F.array(F.lit("no call")).alias("errors"))))
+            .unionByName(unused.select("conv_id", "turn", F.lit(0).alias("level"), plain.alias("json"), F.array(reason).alias("errors"))))

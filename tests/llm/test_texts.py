@@ -94,5 +94,19 @@ def test_chat_calls_are_linked_ordered_and_checked(spark):
     assert found[1]["json"] == '{"arguments":{"x":1,"y":2},"id":"b","name":"add","result":"result b","role":"assistant"}'
     assert json.loads(found[0]["json"]) == {"content": 'say "hi"', "role": "user"}
     assert [found[t]["level"] for t in (2, 1, 3, 4)] == [0, 1, None, None]
-    assert [sorted(found[t]["errors"]) for t in (1, 2, 3, 8)] == [[], [], ["circular use"], ["no call"]]
+    assert [sorted(found[t]["errors"]) for t in (1, 2, 3, 7, 8)] == [[], [], ["circular use"], ["repeated result"], ["no call"]]
     assert sorted(found[5]["errors"]) == ["no result", "unknown argument z", "x is not of type number"]
+
+
+def test_identifiers_that_recur_in_other_conversations(spark):
+    # Made-up chat turns: each conversation has a call_1 and a call_2; the later calls use the earlier ones in opposite order.
+    rows = []
+    for conv, first, second in ((1, "call_1", "call_2"), (2, "call_2", "call_1"), (None, "call_1", "call_2")):
+        rows += [(conv, 1, "assistant", None, first, "add", "{}", []), (conv, 2, "assistant", None, second, "add", "{}", [first])]
+        rows += [(conv, 3, "tool", f"{first} of {conv}", first, None, None, []), (conv, 4, "tool", f"{second} of {conv}", second, None, None, [])]
+    rows += [(2, 5, "tool", "again", "call_1", None, None, [])] * 2
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, uses array<string>")
+    found = format_chats(messages, {"add": {}}).collect()
+    calls = {(r["conv_id"], json.loads(r["json"])["id"]): (json.loads(r["json"])["result"], r["level"], r["errors"]) for r in found if r["turn"] < 3}
+    assert calls == {(conv, i): (f"{i} of {conv}", int((i == "call_1") == (conv == 2)), []) for conv in (1, 2, None) for i in ("call_1", "call_2")}
+    assert [(r["conv_id"], json.loads(r["json"])["content"], r["errors"]) for r in found if r["turn"] >= 3] == [(2, "again", ["repeated result"])] * 2
