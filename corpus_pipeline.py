@@ -5,11 +5,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.exact_dedup import exact_duplicates
-from orrery.llm.graph import keep
 from orrery.llm.packing import pack
 from orrery.llm.quality import quality_scores
 from orrery.llm.queries import LANGUAGE_WEIGHTS, mixture, piece_report, tokenizer_path
@@ -33,25 +34,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def first_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _kept(_plain(docs), exact_duplicates(docs, snapshot=F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)).toDF(*docs.columns)
+    return _kept(docs, lambda rows: exact_duplicates(rows, snapshot=F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0, key="row"))
 
 
 def first_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-equal texts."""
-    return _kept(_plain(docs), simhash_duplicates(docs, shingle_words=4, max_bits=4)).toDF(*docs.columns)
-
-
-def _kept(docs: DataFrame, report: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a duplicate report keeps; of rows that share an id, as many as it keeps, the longest first."""
-    ids = report.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("kept").cast("int")).alias("stay"))
-    changed = keep(ids.where("stay < rows").select(F.col("doc_id").alias("id"), "stay"))
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
-    kept = docs.join(changed, same, "left_anti")
-    if changed.where("stay > 0").isEmpty():
-        return kept
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.length("text").desc(), "text"))
-    some = docs.join(changed.where("stay > 0"), same).withColumn("place", place)
-    return kept.union(some.where("place <= stay").select(*docs.columns))
+    return _kept(docs, lambda rows: simhash_duplicates(rows, shingle_words=4, max_bits=4, key="row"))
+
+
+def _kept(docs: DataFrame, duplicates: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that the report of ``duplicates`` keeps.
+
+    Ids may be shared or null, so each row gets a key. It is stored with the row, as a second reading could number rows anew.
+    """
+    plain, path = _plain(docs), scratch_path(docs.sparkSession, "keyed")
+    plain.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    copies = duplicates(rows).where("NOT kept").select("row")
+    return rows.join(copies, "row", "left_anti").select(*plain.columns).toDF(*docs.columns)
 
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -117,20 +117,21 @@ def sha256_digest(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, snapshot: Column, digest: Callable[[Column], Column] = sha256_digest,
-                     slice_rows: int = 200_000) -> DataFrame:
+                     slice_rows: int = 200_000, key: str | None = None) -> DataFrame:
     """Group documents whose texts are equal but for white space, and choose the one that stays.
 
     ``docs`` needs ``doc_id`` and ``text``. Rows for which ``snapshot`` holds were there before; the others are the
     new batch. Returns a row for each row of ``docs``: ``doc_id``, ``keep_id`` (the longest original text, then the
     smallest id), ``group_size``, ``kept`` and ``text_sha256``. A null text counts as empty, and all empty texts are
-    one group. A repeated row is a copy: one of the rows is kept. A null id sorts before all others.
+    one group. A repeated row is a copy: one of the rows is kept. A null id sorts before all others. ``key`` names a stored
+    column of distinct longs that the result then holds too, to tell rows apart that share an id.
     """
     ship_package(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     bare = F.regexp_replace(text, BLANKS, "")
     rows = keep(docs.select("doc_id", F.length(text).alias("n_chars"), digest(bare).alias("digest"),
                             F.sha2(bare, 256).alias("text_sha256"), F.coalesce(snapshot, F.lit(False)).alias("old"),
-                            F.monotonically_increasing_id().alias("row")))
+                            (F.col(key) if key else F.monotonically_increasing_id()).alias("row")))
     first = F.coalesce(F.bitwise_not("doc_id"), F.lit(2**63 - 1))
     best = F.max(F.struct("n_chars", first.alias("first"), F.bitwise_not("row").alias("row"), "doc_id")).alias("best")
     per = [F.count(F.lit(1)).alias("n"), best]
@@ -146,10 +147,11 @@ def exact_duplicates(docs: DataFrame, snapshot: Column, digest: Callable[[Column
     texts = docs.select("doc_id", text.alias("text")).join(copies, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
     texts = texts.select(F.regexp_replace("text", BLANKS, "").alias("bare")).withColumn("digest", digest(F.col("bare")))
     if not texts.groupBy("digest").agg(F.min("bare").alias("a"), F.max("bare").alias("b")).where("a <> b").isEmpty():
-        return exact_duplicates(docs, snapshot, lambda whole: whole.cast("binary"), slice_rows)
+        return exact_duplicates(docs, snapshot, lambda whole: whole.cast("binary"), slice_rows, key)
 
     alone = F.col("best").isNull()
     return rows.join(groups, "digest", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).alias("group_size"),
-        (alone | (F.col("best.row") == F.bitwise_not("row"))).alias("kept"), "text_sha256")
+        (alone | (F.col("best.row") == F.bitwise_not("row"))).alias("kept"), "text_sha256",
+        *([F.col("row").alias(key)] if key else []))

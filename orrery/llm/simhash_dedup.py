@@ -47,14 +47,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of each text as a signed long."""
+    """``row``, ``doc_id`` and the ``fingerprint`` of each text as a signed long."""
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(text.as_py(), shingle_words) for text in batch.column("text")), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(found.view(np.int64))], ["row", "doc_id", "fingerprint"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), scan, "doc_id long, fingerprint long")
+    return map_batches(docs.select("row", F.col("doc_id").cast("long"), "text"), scan, "row long, doc_id long, fingerprint long")
 
 
 def pivot_table(prints: np.ndarray, pivots: int = N_PIVOTS) -> np.ndarray:
@@ -92,14 +92,16 @@ def near_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     return map_batches(dealt, link, "a long, b long").distinct()
 
 
-def simhash_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+def simhash_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, key: str | None = None) -> DataFrame:
     """Group documents whose fingerprints link, directly or through others, at ``max_bits`` or fewer differing bits.
 
     ``docs`` needs ``doc_id`` and ``text``. Returns a row for each row of ``docs``: ``doc_id``, ``fingerprint`` (16 hex
     digits), ``component_id`` (the smallest id of the group) and ``kept``, true for one row of each group. A null
     text counts as empty, texts without words have the fingerprint 0, and a row with a null id groups like any other.
+    ``key`` names a stored column of distinct longs that the result then holds too, to tell rows apart that share an id.
     """
-    rows = keep(fingerprints(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()))
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    rows = keep(fingerprints(docs.select(row.alias("row"), "doc_id", "text"), shingle_words))
     distinct = rows.select("fingerprint").distinct()
     linked = components(near_prints(distinct, max_bits))
     linked = linked.select(F.col("id").alias("fingerprint"), "component")
@@ -110,4 +112,5 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     top = by_print.groupBy("component").agg(F.min("first").alias("first")).join(class_of, "component")
     return rows.join(top, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"))
+        F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"),
+        *([F.col("row").alias(key)] if key else []))
