@@ -56,6 +56,14 @@ def test_account_numbers_need_their_check_and_ids_need_context(spark):
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in spans if s["kind"] not in BASE] == [("iban", text[:27]), ("national_id", "123-45-6789")]
 
 
+def test_words_after_account_numbers_are_not_part_of_them(spark):
+    # Made-up sentences around the well-known sample numbers of three countries.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "NO9386011117947"]
+    text = "{} EUR, {} BANK 2024 or {} 12".format(*numbers)
+    spans = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["spans"]
+    assert [text[s["start"]:s["end"]] for s in spans if s["kind"] == "iban"] == numbers
+
+
 @pytest.mark.parametrize("score, label, folds, least", [(quality_scores, "quality", 5, 0.85), (toxicity_scores, "toxic", 3, 0.85)])
 def test_classifiers_on_held_out_documents(spark, sf001, score, label, folds, least):
     held_out = fold(folds) == 1
