@@ -9,6 +9,7 @@ only one number per domain reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orrery.llm.graph import keep
+from orrery.llm.packing import encoder
 from orrery.session import map_batches
 
 FEATURES = 4096
 
 
-def byte_features(text: str | None) -> tuple[np.ndarray, int]:
-    """Hashed counts of all three-byte windows, as a vector of length one, and the number of white-space separated words."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    words = int(np.count_nonzero(blank[:-1] & ~blank[1:])) + int(len(data) > 0 and not blank[0])
-    wide = data.astype(np.uint16)
+def byte_features(text: str | None) -> np.ndarray:
+    """Hashed counts of all three-byte windows, as a vector of length one."""
+    wide = np.frombuffer((text or "").encode(), np.uint8).astype(np.uint16)
     hashed = (wide[:-2] * np.uint16(40503) + wide[1:-1] * np.uint16(7919) + wide[2:] * np.uint16(263)) >> np.uint16(4)
     counts = np.sqrt(np.bincount(hashed, minlength=FEATURES))
-    return counts / max(np.linalg.norm(counts), 1), words
+    return counts / max(np.linalg.norm(counts), 1)
 
 
 def fit_domains(sample: list[tuple[str, str]], steps: int = 150) -> tuple[list[str], np.ndarray]:
     """A softmax regression of the domain on byte features: the domains, and a weight column for each."""
     names = sorted({name for _, name in sample})
-    x = np.stack([np.append(byte_features(text)[0], 1) for text, _ in sample])
+    x = np.stack([np.append(byte_features(text), 1) for text, _ in sample])
     y = np.eye(len(names))[[names.index(name) for _, name in sample]]
     weights = np.zeros((x.shape[1], len(names)))
     ahead = weights
@@ -51,9 +50,10 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def domain_posteriors(docs: DataFrame, labelled: DataFrame, per_domain: int = 300) -> tuple[list[str], DataFrame]:
+def domain_posteriors(docs: DataFrame, labelled: DataFrame, tokenizer_file: str, per_domain: int = 300) -> tuple[list[str], DataFrame]:
     """The domains of ``labelled`` (``doc_id``, ``domain``), and ``docs`` with ``n_tokens`` and ``posterior`` (one per domain).
 
+    Tokens are those of the byte-level ``tokenizer_file``, as in packed sequences; a null text has none.
     The classifier learns from about ``per_domain`` documents of each domain, chosen by a hash of their ids.
     """
     known = labelled.where("domain IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
@@ -66,13 +66,17 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, per_domain: int = 30
     sample = [(row["text"], row["domain"]) for row in sorted(found, key=lambda row: (row["doc_id"], row["text"]))]
     names, weights = fit_domains(sample) if sample else (["all"], np.zeros((FEATURES + 1, 1)))
 
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = encoder(definition.value)
         for batch in batches:
             for part in range(0, batch.num_rows, 512):
                 rows = batch.slice(part, 512)
-                features, words = zip(*(byte_features(text.as_py()) for text in rows.column("text")))
-                p = softmax(np.stack(features) @ weights[:-1] + weights[-1])
-                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), pa.array(words, pa.int64()), pa.array(p.tolist(), pa.list_(pa.float64()))],
+                texts = rows.column("text").to_pylist()
+                n_tokens = [len(tokens.encode(text)) for text in texts]
+                p = softmax(np.stack([byte_features(text) for text in texts]) @ weights[:-1] + weights[-1])
+                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), pa.array(n_tokens, pa.int64()), pa.array(p.tolist(), pa.list_(pa.float64()))],
                                                  ["row", "doc_id", "n_tokens", "posterior"])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")

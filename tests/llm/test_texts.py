@@ -15,6 +15,7 @@ from orrery.llm.quality import quality_scores
 from orrery.llm.token_counts import token_counts
 from orrery.llm.toxicity import segments, toxicity_scores
 
+BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
@@ -84,13 +85,21 @@ def test_segments_equal_all_intervals():
 
 def test_mixture_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    names, posteriors = domain_posteriors(docs, docs.select("doc_id", F.col("lang").alias("domain")))
+    names, posteriors = domain_posteriors(docs, docs.select("doc_id", F.col("lang").alias("domain")), BYTES)
     weights = [0.2, 0.4, 0.3, 0.1]
     row = mixing_rates(posteriors, weights).agg(F.min("rate"), *[F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[d]) for d in range(4)]).first()
     assert names == ["de", "en", "es", "fr"] and row[0] >= 0
     assert all(abs(total / sum(row[1:]) - weight) < 0.01 for total, weight in zip(row[1:], weights))
 
 
+def test_mixture_counts_tokens_of_the_tokenizer(spark, sf0001):
+    texts = ["", "x1" * 3000, "日本語のテキスト", "  two  words\n"] + [r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string")
+    _, posteriors = domain_posteriors(docs, docs.select("doc_id", F.lit("all").alias("domain")), BYTES)
+    encoded = Tokenizer.from_file(BYTES).encode_batch(texts, add_special_tokens=False)
+    assert {r["doc_id"]: r["n_tokens"] for r in posteriors.collect()} == {-1: 0, **{i: len(e.ids) for i, e in enumerate(encoded)}}
+
+
 def test_chat_calls_are_linked_ordered_and_checked(spark):
     # Made-up chat turns: b uses a; c and d use each other; e has no result and bad arguments; x answers nothing.
     call = lambda turn, i, arguments, uses=(): (1, turn, "assistant", None, i, "add", arguments, list(uses))
