@@ -27,7 +27,6 @@ PRIOR = 2.0  # texts that a prior counts for
 DRIFT = 1.0  # taken from each word's log-odds, so that chance runs end
 CALIBRATION = 300  # texts of each class that the extreme-value fit looks at
 CACHE_WORDS = 500_000
-BEST = 3  # passages that a text's score adds up
 EULER = 0.5772156649
 
 
@@ -83,6 +82,16 @@ def segments(scores: np.ndarray) -> list[tuple[float, int, int]]:
     return [(high - low, start, end) for low, high, start, end, _ in found]
 
 
+def varied_sum(words: list[str], scores: np.ndarray) -> float:
+    """The best sum within a segment in which a word that repeats counts once, so that one frequent word is no passage."""
+    scores, seen = scores.copy(), set()
+    for i in np.flatnonzero(scores > 0).tolist():
+        if words[i] in seen:
+            scores[i] = -DRIFT
+        seen.add(words[i])
+    return max(s for s, _, _ in segments(scores))
+
+
 class ToxicityModel:
     """Word scores, the extreme-value fit of clean texts, and the step from significance to a probability."""
 
@@ -102,7 +111,7 @@ class ToxicityModel:
             self.curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
 
     def passages(self, text: str | None, own: int | None = None) -> tuple[float, int, list[tuple[float, int, int]]]:
-        """The best segment's sum, the number of words, and all segments. A repeated word counts where it comes first.
+        """The best segment's sum, the number of words, and all segments. A word counts once in each segment that holds it.
 
         ``own`` is the label of a text that the word scores were learned from; its own share is then taken out.
         """
@@ -111,12 +120,7 @@ class ToxicityModel:
             scores = np.fromiter(map(self.words.__getitem__, words), np.float64, len(words))
         else:
             scores = np.array([self.words.weigh(word, own) for word in words])
-        seen = set()
-        for i in np.flatnonzero(scores > 0).tolist():
-            if words[i] in seen:
-                scores[i] = -DRIFT
-            seen.add(words[i])
-        found = segments(scores)
+        found = [(varied_sum(words[a:b], scores[a:b]) if b - a > 1 else s, a, b) for s, a, b in segments(scores)]
         return max((s for s, _, _ in found), default=0.0), len(words), found
 
     def surprise(self, score: float, words: int) -> float:
@@ -125,8 +129,8 @@ class ToxicityModel:
         return max(0.0, z) if z > 20 else -log(max(-np.expm1(-exp(-max(z, -5))), 1e-300))
 
     def evidence(self, words: int, found: list[tuple[float, int, int]]) -> float:
-        """The surprise of a text's best passages together; one alone counts for no more than 12."""
-        return sum(min(12.0, self.surprise(s, words)) for s, _, _ in sorted(found, reverse=True)[:BEST])
+        """The surprise of all passages of a text together; one alone counts for no more than 12."""
+        return sum(min(12.0, self.surprise(s, words)) for s, _, _ in found)
 
     def judge(self, text: str | None) -> tuple[float, int]:
         """The probability that a text is toxic, and how many of its passages are significant (chance below 1 %)."""

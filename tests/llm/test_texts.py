@@ -13,7 +13,7 @@ from orrery.llm.mixing import domain_posteriors, mixing_rates
 from orrery.llm.private_data import BASE, personal_data
 from orrery.llm.quality import quality_scores
 from orrery.llm.token_counts import token_counts
-from orrery.llm.toxicity import segments, toxicity_scores
+from orrery.llm.toxicity import ToxicityModel, segments, toxicity_scores
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -83,6 +83,19 @@ def test_segments_equal_all_intervals():
     assert [(a, b) for _, a, b in found] == [(0, 1), (2, 5), (6, 10)]
 
 
+def test_every_toxic_passage_of_a_text_counts():
+    # Made-up texts: bad0 to bad9 stand for abusive words, w0 to w299 for others.
+    rng, bad = np.random.default_rng(0), [f"bad{i}" for i in range(10)]
+    clean = lambda n: [f"w{i}" for i in rng.integers(0, 300, n)]
+    model = ToxicityModel([(" ".join(clean(80) + bad * label), label) for label in (0, 1) for _ in range(100)])
+    texts = [" ".join((clean(100) + bad) * n) for n in range(1, 6)]
+    assert [model.judge(text)[1] for text in texts] == [1, 2, 3, 4, 5]
+    evidence = [model.evidence(*model.passages(text)[1:]) for text in texts]
+    assert np.diff(evidence).min() > 4.6
+    singly = [word for one in bad for word in [one, *clean(50)]]
+    assert model.judge(" ".join(singly + bad))[1] == model.judge(" ".join(singly))[1] + 1
+
+
 def test_mixture_meets_its_targets(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     names, posteriors = domain_posteriors(docs, docs.select("doc_id", F.col("lang").alias("domain")), BYTES)
