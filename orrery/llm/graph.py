@@ -104,6 +104,19 @@ def _spanning(start: int, n: int, near) -> Iterator[tuple[int, np.ndarray]]:
             yield start + i, found
 
 
+def with_group_row(rows: DataFrame, groups: DataFrame, key: str, share: int = 1000) -> DataFrame:
+    """``rows`` with the one row that ``groups`` holds for each ``key``; its column ``n`` tells how many rows have that key.
+
+    Keys of more than one in ``share`` of all rows are fewer than ``share``, so their rows of ``groups`` go to every task, and no
+    task gets all rows of a large group. The other keys are joined by a shuffle.
+    """
+    groups = keep(groups)
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(groups.where(F.col("n") * share > total))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.where(F.col("n") * share <= total), key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (longs ``a`` and ``b``): ``id`` and ``component``, its smallest id.
 

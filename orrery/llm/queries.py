@@ -5,21 +5,26 @@ Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.llm.embedding_dedup import embedding_duplicates
 from orrery.llm.exact_dedup import exact_duplicates
+from orrery.llm.graph import keep, with_group_row
 from orrery.llm.labelled import fold
 from orrery.llm.mixing import copies, domain_posteriors, mixing_rates
 from orrery.llm.packing import pack
 from orrery.llm.private_data import BASE, personal_data
 from orrery.llm.quality import quality_scores
 from orrery.llm.simhash_dedup import simhash_duplicates
+from orrery.llm.text_codes import decode_texts, encode_texts
 from orrery.llm.token_counts import token_counts
 from orrery.llm.toxicity import toxicity_scores
+from orrery.llm.vector_codes import compress_vectors
 from orrery.sources.tables import load_table
 
 #: The share of all tokens that each language should have.
@@ -98,3 +103,23 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents equal but for white space. Half of the corpus, by id, is the snapshot that the other half is checked against."""
     return exact_duplicates(load_table(spark, tables_dir, "documents"), snapshot=F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as four-byte codes, with the error that the codes make, for each vector and each label."""
+    return code_report(*compress_vectors(load_table(spark, tables_dir, "embeddings")))
+
+
+def code_report(coded: DataFrame, codebooks: np.ndarray) -> DataFrame:
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    rows = keep(coded.withColumn("group", F.struct("label")))  # equal also where the label is null
+    totals = rows.groupBy("group").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("n"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return with_group_row(rows, totals, "group").select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token ids, and the text that these ids give back, both as checksums."""
+    file = tokenizer_path("byte_bpe_50k.json")
+    coded = decode_texts(encode_texts(load_table(spark, tables_dir, "documents"), file), file)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
