@@ -42,6 +42,7 @@ class PairTreeCodec(dict):
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.first = {c: ids[c] for c in byte_symbols()}
+        self.byte_ids = list(self.first.values())
         self.width = len(ids)
         self.ranks = {ids[a] * self.width + ids[b]: rank for rank, (a, b) in enumerate(model["merges"])}
         self.merged = [ids[a + b] for a, b in model["merges"]]
@@ -56,7 +57,11 @@ class PairTreeCodec(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        ids = self[word] = self._words(" " + word)
+        if word.isalpha() and max(word) < "\u0250":  # Latin letters after a space are always one word
+            ids = array("I", self.merge([self.byte_ids[b] for b in (" " + word).encode()])).tobytes()
+        else:
+            ids = self._words(" " + word)
+        self[word] = ids
         return ids
 
     def _words(self, text: str) -> bytes:
