@@ -1,8 +1,8 @@
 """The k-means loop (Lloyd's algorithm) with a choice of seeding and stop rule, for one or many fits at once.
 
-Each step is one Spark job over the persisted point table: every task assigns its points to the nearest centroid
-and emits per-cluster partial sums, a tiny shuffle merges them, and only ``k * d`` sums per fit reach the driver,
-which applies the stop rule. The query plan is identical at every step, and points never leave the executors.
+Each step is one Spark job over the persisted points: every task assigns its points to the nearest centroid
+and adds them up per cluster, executors merge these sums, and only ``k * d`` sums per fit reach the driver,
+which applies the stop rule. Points never leave the executors.
 
 Several fits over the same points (different ``k`` or different seeds) share each pass, evaluated side by side.
 """
@@ -10,18 +10,19 @@ Several fits over the same points (different ``k`` or different seeds) share eac
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orrery.functions.vectors import feature_columns
 from orrery.operators.clustering import (ClusterStats, Model, check_model_size, max_shift_threshold, nearest_rows,
-                                         shifts, stats_from_rows)
+                                         shifts)
 from orrery.session import checkpoint_dir, map_batches
 from orrery.sources.local import small_frame
 
@@ -93,78 +94,54 @@ def persist_points(points: DataFrame, durable: bool | None = None) -> DataFrame:
     return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _step_sums(models: list[np.ndarray], d: int, with_sq: bool):
-    """Per-task function of one k-means pass: assign each point of a task to its nearest centroid and emit
-    per-cluster partial sums, ``k`` rows per fit per task.
+def point_blocks(points: DataFrame, d: int) -> RDD:
+    """The coordinates of ``points`` as matrices of 64-bit numbers, one for each Arrow batch, for passes that repeat many times."""
+    def pack(batches):
+        for batch in batches:
+            x = np.column_stack([batch.column(j).to_numpy(zero_copy_only=False) for j in range(d)]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary())], ["block"])
+
+    return map_batches(points.select(*feature_columns(d)), pack, "block binary").rdd.map(lambda row: bytes(row["block"]))
+
+
+def _block_sums(models: list[np.ndarray], d: int, with_sq: bool):
+    """Per-task function of one k-means pass: a line for every cluster of every fit, with its number of points, their squared error,
+    their coordinate sums and, if wanted, the sums of squares.
 
     Nearest centroids come from ``nearest_rows``, the same kernel that ``assign_clusters`` uses, so a fit and a
     later scoring with its model agree exactly.
     """
-    def run(batches):
-        acc = [(np.zeros(len(m), dtype=np.int64), np.zeros(len(m)), np.zeros((len(m), d)), np.zeros((len(m), d)))
-               for m in models]
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = np.column_stack([batch.column(j).to_numpy(zero_copy_only=False) for j in range(d)])
-            for fi, centroids in enumerate(models):
+    def add(blocks):
+        total = np.zeros((sum(map(len, models)), 2 + d * (1 + with_sq)))
+        for block in blocks:
+            x = np.frombuffer(block).reshape(-1, d)
+            at = 0
+            for centroids in models:
                 k = len(centroids)
                 best, dist = nearest_rows(x, centroids)
-                n, sse, sums, sq = acc[fi]
-                n += np.bincount(best, minlength=k)
-                sse += np.bincount(best, weights=dist, minlength=k)
-                for j in range(d):
-                    sums[:, j] += np.bincount(best, weights=x[:, j], minlength=k)
-                    if with_sq:
-                        sq[:, j] += np.bincount(best, weights=x[:, j] * x[:, j], minlength=k)
-        out = {"_fit": [], "cluster_id": [], "_n": [], "_sse": []}
-        for j in range(d):
-            out[f"_s{j}"] = []
-            out[f"_q{j}"] = []
-        for fi, (n, sse, sums, sq) in enumerate(acc):
-            for c in range(len(n)):
-                if n[c] == 0:
-                    continue
-                out["_fit"].append(fi)
-                out["cluster_id"].append(c)
-                out["_n"].append(int(n[c]))
-                out["_sse"].append(float(sse[c]))
-                for j in range(d):
-                    out[f"_s{j}"].append(float(sums[c, j]))
-                    out[f"_q{j}"].append(float(sq[c, j]))
-        yield pa.RecordBatch.from_pydict(out, schema=_sums_schema(d))
-    return run
-
-
-def _sums_schema(d: int) -> pa.Schema:
-    fields = [pa.field("_fit", pa.int32()), pa.field("cluster_id", pa.int32()), pa.field("_n", pa.int64()),
-              pa.field("_sse", pa.float64())]
-    fields += [pa.field(f"_s{j}", pa.float64()) for j in range(d)]
-    fields += [pa.field(f"_q{j}", pa.float64()) for j in range(d)]
-    return pa.schema(fields)
-
-
-def _sums_ddl(d: int) -> str:
-    cols = ["_fit int", "cluster_id int", "_n bigint", "_sse double"]
-    cols += [f"_s{j} double" for j in range(d)] + [f"_q{j} double" for j in range(d)]
-    return ", ".join(cols)
-
-
-def pass_stats(points: DataFrame, fits: Sequence[Fit], d: int, with_sq: bool = False) -> list[ClusterStats]:
+                columns = [None, dist, *x.T, *((x * x).T if with_sq else ())]
+                total[at:at + k] += np.column_stack([np.bincount(best, weights=c, minlength=k) for c in columns])
+                at += k
+        yield total
+    return add
+
+
+def pass_stats(blocks: RDD, fits: Sequence[Fit], d: int, with_sq: bool = False) -> list[ClusterStats]:
     """One Spark job: per-cluster statistics of every fit's assignment against its current centroids.
 
-    Each task streams its points through ``_step_sums`` (Arrow batches, NumPy arithmetic) and emits ``k`` rows
-    per fit. The executors add these up, and ``k`` rows per fit reach the driver.
+    Each task adds up its own points, executors add up the tasks' sums along a tree, and one line for each cluster reaches the
+    driver. A pass has no query plan, which would take longer to make than most passes take to run.
     """
     check_model_size(sum(f.k * f.d for f in fits))
-    models = [np.asarray(f.centroids, dtype=np.float64) for f in fits]
-    partial = map_batches(points.select(*feature_columns(d)), _step_sums(models, d, with_sq), _sums_ddl(d))
-    names = ["_n", "_sse"] + [f"_s{j}" for j in range(d)] + [f"_q{j}" for j in range(d)]
-    rows = partial.groupBy("_fit", "cluster_id").agg(*[F.sum(F.col(c)).alias(c) for c in names]).collect()
-    by_fit: dict[int, list] = {i: [] for i in range(len(fits))}
-    for r in rows:
-        by_fit[int(r["_fit"])].append(r)
-    return [stats_from_rows(by_fit[i], f.k, d, with_sq) for i, f in enumerate(fits)]
+    add = _block_sums([np.asarray(f.centroids, dtype=np.float64) for f in fits], d, with_sq)
+    total = blocks.mapPartitions(add).treeAggregate(0, operator.add, operator.add)
+    stats, at = [], 0
+    for f in fits:
+        lines = total[at:at + f.k]
+        squares = lines[:, 2 + d:] if with_sq else np.zeros((f.k, d))
+        stats.append(ClusterStats(lines[:, 0].astype(int).tolist(), lines[:, 2:2 + d].tolist(), squares.tolist(), lines[:, 1].tolist()))
+        at += f.k
+    return stats
 
 
 def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, on_empty: str = "keep",
@@ -175,10 +152,11 @@ def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, o
     ``fit.step_stats[i-1]`` keeps the statistics of step ``i``'s assignment.
     """
     active = list(fits) if max_iter > 0 else []
+    blocks = point_blocks(points, d).persist(StorageLevel.MEMORY_AND_DISK)
     step = 0
     while active and step < max_iter:
         step += 1
-        stats = pass_stats(points, active, d, with_sq)
+        stats = pass_stats(blocks, active, d, with_sq)
         for f, st in zip(active, stats):
             new = st.means(f.centroids, on_empty)
             sq = shifts(f.centroids, new)
@@ -190,12 +168,13 @@ def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, o
             f.steps = step
             f.converged = f.rule_met(sq)
         active = [f for f in active if not f.converged]
+    blocks.unpersist()
     return list(fits)
 
 
 def final_stats(points: DataFrame, fits: Sequence[Fit], d: int, with_sq: bool = False) -> list[ClusterStats]:
     """Sizes and squared error of the points nearest each fit's final centroids (one more pass)."""
-    return pass_stats(points, fits, d, with_sq)
+    return pass_stats(point_blocks(points, d), fits, d, with_sq)
 
 
 def model_frame(spark: SparkSession, centroids: Model, extra: dict[str, Sequence] | None = None,
