@@ -71,7 +71,7 @@ VECTOR_QUALITY_SQL = """SELECT DISTINCT point_id, loaded_at, arrived_at, CASE
   OR list_bool_or(list_transform(features, lambda x: x IS NULL OR NOT isfinite(x)))"""
 
 
-def _dist_sql(a: str, b: str, d: int) -> str:
+def dist_sql(a: str, b: str, d: int) -> str:
     return " + ".join(f"({a}[{j}] - {b}[{j}]) * ({a}[{j}] - {b}[{j}])" for j in range(1, d + 1))
 
 
@@ -91,5 +91,5 @@ def tuple_model_sql(folder: str) -> str:
 def nearest_sql(points_sql: str, model_sql: str, d: int = D) -> str:
     """Reference SQL of the nearest-centroid join: ``point_id, cluster_id, sq_dist``, ties to the lower id."""
     return f"""SELECT point_id, arg_min(cluster_id, (dist, cluster_id)) AS cluster_id, min(dist) AS sq_dist FROM (
-  SELECT p.point_id, m.cluster_id, {_dist_sql('p.features', 'm.c', d)} AS dist
+  SELECT p.point_id, m.cluster_id, {dist_sql('p.features', 'm.c', d)} AS dist
   FROM ({points_sql}) p CROSS JOIN ({model_sql}) m) GROUP BY point_id"""
