@@ -2,8 +2,8 @@
 
 A classifier trained on a labelled table gives each document a probability for every domain. Each document then gets a
 rate, how often it occurs in the mixture, such that the expected tokens of each domain meet the targets. The rates solve a
-least-squares problem with no rate below zero, by projected gradient steps: a step needs one sum over all documents, and
-only one number per domain reaches the driver.
+least-squares problem with no rate below zero, by projected gradient steps. Overlapping domains would make plain steps crawl, so each
+is scaled by the small table of how the domains share documents. A step needs one sum over all documents.
 """
 
 from __future__ import annotations
@@ -83,34 +83,53 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, tokenizer_file: str,
     return names, map_batches(texts, scan, "row long, doc_id long, n_tokens long, posterior array<double>").drop("row")
 
 
-def mixing_rates(posteriors: DataFrame, weights: list[float], at_least: float = 0.0,
-                 tolerance: float = 1e-3, most_steps: int = 60) -> DataFrame:
+def mixing_rates(posteriors: DataFrame, weights: list[float | None], at_least: float = 0.0, tolerance: float = 1e-3, most_steps: int = 50) -> DataFrame:
     """``posteriors`` with ``rate``: how often each document should occur so that its domains' tokens have these weights.
 
-    The total is the smallest at which no domain has to shrink, so no document is thinned out for the sake of another one's
-    weight: rates start at one, and scarce domains are repeated. A domain without tokens cannot be filled and is left out. No rate falls below ``at_least``;
-    with 1 every document stays.
+    Rates stay as near to one as the targets allow, and none falls below ``at_least``; with 1 every document stays. The total is the
+    smallest at which no weighted domain has to shrink, so scarce domains are repeated and none is thinned out for another one's sake.
+    A domain whose weight is None has no target: on its own account its documents keep a rate of one. A domain without tokens cannot
+    be filled and is left out. The column ``missed`` tells by how much of all tokens the worst domain misses its target. It is
+    above ``tolerance`` only if no rates reach the targets, as when each document may belong to every domain; rates then come close.
     """
     rows = keep(posteriors)
     domains = range(len(weights))
-
-    def totals(rates: DataFrame) -> np.ndarray:
-        found = rates.agg(*[F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[d]) for d in domains]).first()
-        return np.array([value or 0.0 for value in found])
-
-    rates = rows.withColumn("rate", F.lit(1.0))
-    natural = now = totals(rates)
-    usable = natural > 1e-9
-    target = np.where(usable, weights, 0) * max((n / w for n, w in zip(natural, weights) if w and n > 1e-9), default=0)
-    for step in range(1, most_steps + 1):
-        excess = np.where(usable, (now - target) / np.where(usable, natural, 1), 0)
-        if np.abs(excess).max(initial=0) <= tolerance:
+    p, n = [F.col("posterior")[d] for d in domains], F.col("n_tokens")
+
+    def rate_of(pull: np.ndarray) -> Column:
+        return F.greatest(sum((p[d] * float(pull[d]) for d in domains), F.lit(1.0)), F.lit(at_least))
+
+    def look(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each domain's tokens, and how they change with every domain's pull: the only numbers that leave the executors."""
+        rate = rate_of(pull)
+        free = F.when(rate > at_least, n)
+        pairs = [F.sum(free * p[d] * p[e]) for d in domains for e in domains]
+        found = np.array([value or 0.0 for value in rows.agg(*[F.sum(rate * n * p[d]) for d in domains], *pairs).first()], float)
+        return found[:len(weights)], found[len(weights):].reshape(len(weights), -1)
+
+    pull = np.zeros(len(weights))
+    now, change = look(pull)
+    fixed = np.array([w is not None and t > 1e-9 for w, t in zip(weights, now)], bool)
+    share = np.array([w or 0.0 for w in weights])
+    target = share * max((t / w for t, w, f in zip(now, share, fixed) if f and w), default=0)
+    whole, missed = max(target[fixed].sum(), 1.0), 0.0
+    error = lambda now, pull: np.where(fixed, (target - now) / whole - 1e-7 * pull, 0)  # the last part keeps pulls finite
+    for _ in range(most_steps if fixed.any() and target.any() else 0):
+        missed = float(np.abs((now - target)[fixed]).max() / whole)
+        gap = error(now, pull)
+        if missed <= tolerance or np.abs(gap).max() < 1e-9:
+            break
+        step = np.zeros(len(weights))
+        step[fixed] = np.linalg.solve(change[np.ix_(fixed, fixed)] / whole + 1e-7 * np.eye(fixed.sum()), gap[fixed])
+        for _ in range(12):  # a shorter step where many rates have met their bound
+            then, change_then = look(pull + step)
+            if np.linalg.norm(error(then, pull + step)) < np.linalg.norm(gap):
+                break
+            step /= 2
+        else:
             break
-        slope = sum((F.col("posterior")[d] * float(excess[d]) for d in domains), F.lit(0.0))
-        rates = rates.withColumn("rate", F.greatest(F.col("rate") - slope, F.lit(at_least)))
-        rates = keep(rates) if step % 8 == 0 else rates
-        now = totals(rates)
-    return rates
+        pull, now, change = pull + step, then, change_then
+    return rows.withColumn("rate", rate_of(pull)).withColumn("missed", F.lit(missed))
 
 
 def copies(rate: Column, doc_id: Column) -> Column:

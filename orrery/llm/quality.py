@@ -19,7 +19,6 @@ from orrery.session import map_batches
 
 EMBED, WIDTH, STRIDE, FILTERS, HIDDEN = 8, 8, 4, 24, 16
 CHUNK = 64  # filter positions in a chunk; the next one starts half-way
-TRAIN_CHUNKS = 20  # chunks of a training text that one step looks at
 
 
 def chunks_of(text: str | None) -> np.ndarray:
@@ -72,7 +71,7 @@ class ByteNetwork:
             order = rng.permutation(len(sample))
             for at in range(0, len(order), batch):
                 some = order[at:at + batch]
-                picked = [c if len(c) <= TRAIN_CHUNKS else c[np.sort(rng.choice(len(c), TRAIN_CHUNKS, replace=False))] for c in (texts[i] for i in some)]
+                picked = [self._strongest(texts[i]) for i in some]
                 step += 1
                 for key, slope in self._slopes(picked, labels[some]).items():
                     one, two = moments[key]
@@ -82,6 +81,13 @@ class ByteNetwork:
                     self.weights[key] -= (scale * one / (np.sqrt(two) + 1e-7)).astype(np.float32)
         return self
 
+    def _strongest(self, chunks: np.ndarray) -> np.ndarray:
+        """The chunks of a whole text that give the maximum of some hidden unit; no others affect the loss."""
+        if len(chunks) <= 4 * HIDDEN:  # few enough to take as they are
+            return chunks
+        hidden = np.concatenate([self._chunk_layers(chunks[part:part + 256])[-1] for part in range(0, len(chunks), 256)])
+        return chunks[np.unique(hidden.argmax(axis=0))]
+
     def _slopes(self, texts: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the log loss over a few texts. Only the chunk that won each maximum is changed."""
         w, counts = self.weights, [len(t) for t in texts]
@@ -108,8 +114,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, train: Column, threshold:
     """``docs`` with ``score``, the probability that ``labels.quality`` is 1, and ``predicted`` (1 from ``threshold`` on).
 
     The network learns from at most ``per_class`` texts of each class, among the rows for which ``train`` holds. A null text
-    counts as empty. Without labelled rows of both classes nothing can be learned, and every score is 0.5.
+    counts as empty. Without labelled rows of both classes nothing can be learned, and every score is 0.5. Columns of ``docs`` with
+    the names of the results are replaced.
     """
+    docs = docs.drop("score", "predicted")
     sample = labelled_sample(docs, labels, "quality", train, per_class)
     network = ByteNetwork().fit(sample) if len({label for _, label in sample}) == 2 else None
 

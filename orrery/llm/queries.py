@@ -46,12 +46,14 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixture(docs: DataFrame, labels: DataFrame, weights: dict[str, float], at_least: float = 0.0) -> DataFrame:
-    """Rates and copies of ``docs``. The languages of documents in ``labels`` were confirmed by hand and train the classifier."""
+    """Rates and copies of ``docs``. The languages of documents in ``labels`` were confirmed by hand and train the classifier.
+
+    Languages without a weight keep their documents as they are, and so do all documents if ``labels`` is empty."""
     confirmed = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.col("lang").alias("domain"))
     names, posteriors = domain_posteriors(docs, confirmed, tokenizer_path("byte_bpe_50k.json"))
-    rates = mixing_rates(posteriors, [weights.get(name, 0.0) for name in names], at_least)
+    rates = mixing_rates(posteriors, [weights.get(name) for name in names], at_least)
     likeliest = F.get(F.array(*map(F.lit, names)), (F.array_position("posterior", F.array_max("posterior")) - 1).cast("int"))
-    return rates.select("doc_id", "n_tokens", likeliest.alias("domain"), "posterior", "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+    return rates.select("doc_id", "n_tokens", likeliest.alias("domain"), "posterior", "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"), "missed")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

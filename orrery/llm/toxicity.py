@@ -24,8 +24,8 @@ from orrery.session import map_batches
 WORD = re.compile(r"[^\W_]+")
 STEMS = (4, 5, 7, 8)
 PRIOR = 2.0  # texts that a prior counts for
+TOXIC_WEIGHT = 2.0  # how much worse a missed toxic text is than a false alarm
 DRIFT = 1.0  # taken from each word's log-odds, so that chance runs end
-CALIBRATION = 300  # texts of each class that the extreme-value fit looks at
 CACHE_WORDS = 500_000
 EULER = 0.5772156649
 
@@ -39,6 +39,7 @@ class WordScores(dict):
         for text, label in sample:
             words = set(WORD.findall(text.lower()))
             self.counts[label].update(words | {w[:n] + "*" for w in words for n in STEMS if len(w) >= n})
+        self.own: tuple[dict, dict] = {}, {}  # scores without one text of a label, remembered while the sample is judged
         self.texts = [max(1, sum(label == value for _, label in sample)) for value in (0, 1)]
         once = [k for k in self.counts[0] | self.counts[1] if self.counts[0][k] + self.counts[1][k] < 2]
         for key in once:  # one text says nothing, and most entries are such
@@ -52,13 +53,16 @@ class WordScores(dict):
 
     def weigh(self, word: str, without: int | None = None) -> float:
         """The score of a word; ``without`` leaves out one text of that label that holds it."""
-        less = [int(without == value) for value in (0, 1)]
-        rates = [1.0, 1.0]
-        for key in [*(word[:n] + "*" for n in STEMS if len(word) >= n), word]:
-            share = sum(rates) * max(self.texts)
-            rates = [max(count[key] - own, 0) / n + PRIOR * rate / share
-                     for count, own, n, rate in zip(self.counts, less, self.texts, rates)]
-        return log(rates[1] / rates[0]) - DRIFT
+        (clean, toxic), (n_clean, n_toxic) = self.counts, self.texts
+        most, a, b = max(self.texts), 1.0, 1.0
+        for key in [*[word[:n] + "*" for n in STEMS if len(word) >= n], word]:
+            share, in_clean, in_toxic = (a + b) * most, clean.get(key, 0), toxic.get(key, 0)
+            if without == 0 and in_clean:
+                in_clean -= 1
+            elif without == 1 and in_toxic:
+                in_toxic -= 1
+            a, b = in_clean / n_clean + PRIOR * a / share, in_toxic / n_toxic + PRIOR * b / share
+        return log(b / a) - DRIFT
 
 
 def segments(scores: np.ndarray) -> list[tuple[float, int, int]]:
@@ -97,18 +101,19 @@ class ToxicityModel:
 
     def __init__(self, sample: list[tuple[str, int]]):
         self.words = WordScores(sample)
-        rest = [(self.passages(text, label), label) for value in (0, 1)
-                for text, label in [row for row in sample if row[1] == value][:CALIBRATION]]
-        clean = np.array([best - log(n + 1) for (best, n, _), label in rest if not label])
+        found = [self.passages(text, label) for text, label in sample]
+        toxic = np.array([label for _, label in sample])
+        clean = np.array([best - log(n + 1) for (best, n, _), label in zip(found, toxic) if not label])
         self.scale = max(float(clean.std()) * 6**0.5 / np.pi, 0.25)
         self.place = float(clean.mean()) - EULER * self.scale
-        x, y = np.array([self.evidence(n, found) for (_, n, found), _ in rest]), np.array([label for _, label in rest])
-        x = np.stack([np.ones(len(x)), x], axis=1)
+        x = np.array([[1.0, self.evidence(n, passages)] for _, n, passages in found])
+        weight = len(toxic) / 2 / np.where(toxic, toxic.sum() / TOXIC_WEIGHT, len(toxic) - toxic.sum())  # whatever each class's share is
         self.curve = np.zeros(2)
         for _ in range(25):  # Newton's steps of a logistic regression, held back by a weak prior
             p = 1 / (1 + np.exp(-x @ self.curve))
-            slope = x.T @ (y - p) - 0.01 * self.curve
-            self.curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
+            slope = x.T @ (weight * (toxic - p)) - 0.01 * self.curve
+            self.curve += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
+        self.words.own = {}, {}
 
     def passages(self, text: str | None, own: int | None = None) -> tuple[float, int, list[tuple[float, int, int]]]:
         """The best segment's sum, the number of words, and all segments. A word counts once in each segment that holds it.
@@ -119,7 +124,11 @@ class ToxicityModel:
         if own is None:
             scores = np.fromiter(map(self.words.__getitem__, words), np.float64, len(words))
         else:
-            scores = np.array([self.words.weigh(word, own) for word in words])
+            known = self.words.own[own]
+            for word in words:
+                if word not in known:
+                    known[word] = self.words.weigh(word, own)
+            scores = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
         found = [(varied_sum(words[a:b], scores[a:b]) if b - a > 1 else s, a, b) for s, a, b in segments(scores)]
         return max((s for s, _, _ in found), default=0.0), len(words), found
 
@@ -143,9 +152,9 @@ class ToxicityModel:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, train: Column, threshold: float = 0.7, per_class: int = 2500) -> DataFrame:
     """``doc_id``, ``score`` (the probability of ``labels.toxic`` = 1), ``predicted`` and ``n_passages`` of each row's whole text.
 
-    The model learns from at most ``per_class`` texts of each class, among the rows for which ``train`` holds. A null text
-    counts as empty; repeated rows and null ids are scored like any other. Without labelled rows of both classes nothing
-    can be learned, and every score is 0.
+    The model learns from at most ``per_class`` texts of each class, among the rows for which ``train`` holds, and is calibrated on
+    all of them. A null text counts as empty; repeated rows and null ids are scored like any other. Without labelled rows of both
+    classes nothing can be learned, and every score is 0.
     """
     sample = labelled_sample(docs, labels, "toxic", train, per_class)
     model = ToxicityModel(sample) if len({label for _, label in sample}) == 2 else None

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orrery.llm import chat
 from orrery.llm.chat import format_chats
 from orrery.llm.labelled import fold
 from orrery.llm.mixing import domain_posteriors, mixing_rates
 from orrery.llm.private_data import BASE, personal_data
 from orrery.llm.quality import quality_scores
+from orrery.llm.queries import mixture
 from orrery.llm.token_counts import token_counts
 from orrery.llm.toxicity import ToxicityModel, segments, toxicity_scores
 
@@ -140,3 +142,85 @@ def test_identifiers_that_recur_in_other_conversations(spark):
     calls = {(r["conv_id"], json.loads(r["json"])["id"]): (json.loads(r["json"])["result"], r["level"], r["errors"]) for r in found if r["turn"] < 3}
     assert calls == {(conv, i): (f"{i} of {conv}", int((i == "call_1") == (conv == 2)), []) for conv in (1, 2, None) for i in ("call_1", "call_2")}
     assert [(r["conv_id"], json.loads(r["json"])["content"], r["errors"]) for r in found if r["turn"] >= 3] == [(2, "again", ["repeated result"])] * 2
+
+
+def chat_table(spark, rows):
+    return spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, call_id string, tool string, arguments string, uses array<string>")
+
+
+def brute_links(rows):
+    """The result text of each call and the other results, by a plain scan of each conversation in order."""
+    calls, results, rest = {}, {}, []
+    for conv, turn, role, text, i, tool, *_ in sorted(rows, key=lambda r: (str(r[0]), r[1], r[5] is None, r[3] or "")):
+        if tool:
+            calls[conv, i] = (conv, turn, i)
+            results[conv, turn, i] = None
+        elif (conv, i) in calls and results[calls[conv, i]] is None:
+            results[calls[conv, i]] = text
+        else:
+            rest.append((conv, turn, i, ["repeated result" if (conv, i) in calls else "no call"]))
+    return results, sorted(rest, key=str)
+
+
+def test_results_belong_to_the_latest_earlier_call(spark):
+    # Made-up chat turns in which a few identifiers are used again and again.
+    rng, rows = np.random.default_rng(3), []
+    for conv in (1, 2, None):
+        for turn in range(60):
+            i = f"call_{rng.integers(4)}"
+            rows.append((conv, turn, "assistant", None, i, "add", "{}", []) if rng.random() < 0.5 else (conv, turn, "tool", f"result {turn}", i, None, None, []))
+    found = format_chats(chat_table(spark, rows).repartition(3), {"add": {}}).collect()
+    results, rest = brute_links(rows)
+    calls = [(r, json.loads(r["json"])) for r in found if '"name"' in r["json"]]
+    assert {(r["conv_id"], r["turn"], call["id"]): call.get("result") for r, call in calls} == results
+    assert sorted(((r["conv_id"], r["turn"], json.loads(r["json"])["call_id"], r["errors"]) for r in found if '"name"' not in r["json"]), key=str) == rest
+
+
+def test_long_chains_of_calls(spark, monkeypatch):
+    # Made-up chat turns: each of 400 calls uses the one before it, by an identifier that comes back every fifth turn.
+    passes = []
+    monkeypatch.setattr("orrery.llm.chat.keep", lambda df, kept=chat.keep: passes.append(1) or kept(df))
+    rows = [(1, turn, "assistant", None, f"call_{turn % 5}", "add", "{}", [f"call_{(turn - 1) % 5}"] if turn else []) for turn in range(400)]
+    levels = {r["turn"]: r["level"] for r in format_chats(chat_table(spark, rows), {"add": {}}).collect()}
+    assert levels == {turn: turn for turn in range(400)} and len(passes) < 15
+    assert format_chats(chat_table(spark, rows).limit(0), {"add": {}}).collect() == []
+
+
+def posterior_table(spark, rows):
+    return spark.createDataFrame([(i, int(n), [float(v) for v in p]) for i, (n, p) in enumerate(rows)], "doc_id long, n_tokens long, posterior array<double>")
+
+
+def mixed_shares(rates, domains):
+    total = rates.agg(F.min("rate"), F.max("missed"), *[F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")[d]) for d in range(domains)]).first()
+    return total[0], total[1], np.array(total[2:]) / sum(total[2:])
+
+
+@pytest.mark.parametrize("sure", [1.0, 0.6, 0.55])
+def test_mixture_meets_targets_of_overlapping_domains(spark, sure):
+    rng = np.random.default_rng(6)
+    rows = [(rng.integers(50, 500), (sure, 1 - sure) if rng.random() < 0.7 else (1 - sure, sure)) for _ in range(400)]
+    least, missed, shares = mixed_shares(mixing_rates(posterior_table(spark, rows), [0.45, 0.55]), 2)
+    assert least >= 0 and missed <= 1e-3 and abs(shares[0] - 0.45) <= 2e-3
+    # The nearest rates to one that reach the same totals, by a plain solver: alternate projections on the targets and on rates of zero or more.
+    n, p = np.array([n for n, _ in rows], float), np.array([p for _, p in rows])
+    target, pull = np.array([0.45, 0.55]) * max(n @ p / [0.45, 0.55]), np.zeros(2)
+    for _ in range(20000):
+        pull += (target - (np.maximum(1 + p @ pull, 0) * n) @ p) / n.sum()
+    found = [r["rate"] for r in mixing_rates(posterior_table(spark, rows), [0.45, 0.55], tolerance=1e-6).orderBy("doc_id").collect()]
+    assert np.allclose(found, np.maximum(1 + p @ pull, 0), atol=1e-2)
+
+
+def test_mixture_reports_targets_out_of_reach_and_leaves_other_domains_alone(spark):
+    mixed = posterior_table(spark, [(100, (0.5, 0.5)), (100, (0.6, 0.4))])
+    assert mixed_shares(mixing_rates(mixed, [0.1, 0.9]), 2)[1] > 0.1
+    apart = posterior_table(spark, [(100, (1, 0, 0)), (300, (0, 1, 0)), (50, (0, 0, 1)), (0, (0, 1, 0))])
+    assert np.allclose([r["rate"] for r in mixing_rates(apart, [0.5, 0.5, None]).orderBy("doc_id").collect()], [3, 1, 1, 1], atol=0.01)
+    assert [r["rate"] for r in mixing_rates(apart, [None] * 3).collect()] == [1] * 4
+    assert mixing_rates(apart.limit(0), [0.5, 0.5, None]).collect() == []
+
+
+def test_without_labels_no_document_is_dropped(spark, sf0001, monkeypatch):
+    docs, labels = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("documents", "labels"))
+    assert {r["copies"] for r in mixture(docs, labels.limit(0), {"en": 1.0}).collect()} == {1}
+    rows = mixture(docs, labels, {"en": 0.6, "de": 0.2, "fr": 0.2}).where("domain = 'es'").agg(F.min("copies"), F.count("*")).first()
+    assert rows[0] >= 1 and rows[1] > 0
