@@ -34,12 +34,18 @@ def nearest_rows(x: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.n
     Distances are summed coordinate by coordinate, and ``argmin`` keeps the first minimum, so an exact tie goes
     to the lower cluster id.
     """
+    dist = sq_distances(x, centroids)
+    best = dist.argmin(axis=1)
+    return best, dist[np.arange(len(x)), best]
+
+
+def sq_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The squared distance of every row of ``x`` to every centroid, summed coordinate by coordinate."""
     dist = np.zeros((len(x), len(centroids)))
     for j in range(x.shape[1]):
         diff = x[:, j:j + 1] - centroids[None, :, j]
         dist += diff * diff
-    best = dist.argmin(axis=1)
-    return best, dist[np.arange(len(x)), best]
+    return dist
 
 
 def check_model_size(numbers: int) -> None:
