@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orrery.llm.graph import components, deal_buckets, keep, linked_rows, whole_buckets
+from orrery.llm.graph import components, deal_buckets, keep, linked_rows, whole_buckets, with_group_row
 from orrery.session import map_batches
 
 CELL_WIDTH = 1.5
@@ -129,8 +129,8 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.95, recall: f
     counts = (map_batches(meet(linked.select("id", F.col("component").alias("bucket"))), _counts(min_cosine), "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n_links")))
     first = F.min(F.struct(F.col("vec_id").isNull().alias("unnamed"), "vec_id", "id")).alias("first")
-    groups = rows.select("id", "vec_id").join(linked, "id").groupBy("component").agg(first)
-    found = linked.join(groups, "component").join(counts, "id")
+    groups = rows.select("id", "vec_id").join(linked, "id").groupBy("component").agg(first, F.count(F.lit(1)).alias("n"))
+    found = with_group_row(linked, groups, "component").join(counts, "id")
     alone = F.col("first").isNull()
     return rows.select("id", "vec_id").join(found, "id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -24,22 +24,22 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def deal_buckets(members: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def deal_buckets(members: DataFrame, block_rows: int = BLOCK_ROWS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Deal buckets to groups of at most about ``2 * block_rows`` rows in which every two members of a bucket meet.
 
     ``members`` has the columns ``bucket`` and ``id``. Buckets of one row are left out. A larger bucket is cut into
     blocks, and each pair of blocks (and each block by itself) is one group. Returns ``id``, ``bucket`` (a long that
-    names the group) and ``half``: 0, or 1 for the rows of the second block of a pair.
+    names the group), ``half`` (0, or 1 for the rows of the second block of a pair) and the columns ``carry``.
     """
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / block_rows).cast("int")
     dealt = (members.join(sizes, "bucket")
              .withColumn("blocks", blocks)
              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .select("id", "bucket", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
+             .select("id", "bucket", "own", *carry, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")))
     return dealt.select(
         "id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"),
-        (F.col("own") > F.col("other")).cast("int").alias("half"))
+        (F.col("own") > F.col("other")).cast("int").alias("half"), *carry)
 
 
 def whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -127,11 +127,11 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = tree.union(tree.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("top"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("top").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("top"))
-        small = large.join(least, "a").where("b <> top").select(F.col("b").alias("a"), F.col("top").alias("b"))
-        tree = keep(small.union(least).distinct())
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("top"), F.count(F.lit(1)).alias("n"))
+        large = keep(with_group_row(both.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("top").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("top"), F.count(F.lit(1)).alias("n"))
+        small = with_group_row(large, least, "a").where("b <> top").select(F.col("b").alias("a"), F.col("top").alias("b"))
+        tree = keep(small.union(least.select("a", "top")).distinct())
         now = tuple(tree.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             break

@@ -4,7 +4,7 @@ Distances obey the triangle inequality, so two fingerprints whose distances to a
 allowed number of bits cannot be near each other. Each distinct fingerprint carries its distances to all pivots, the
 largest difference discards most pairs that meet, and the exact bit distance confirms the others.
 
-Pairs meet where they agree in whole blocks of bits: of ``max_bits + 2`` blocks, any near pair agrees in at least two.
+Pairs meet where they agree in whole blocks of bits, which any near pair does; the blocks grow with the number of fingerprints.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orrery.llm.graph import components, deal_buckets, keep, linked_rows, whole_buckets
+from orrery.llm.graph import components, deal_buckets, keep, linked_rows, whole_buckets, with_group_row
 from orrery.session import map_batches
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -57,10 +58,25 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(docs.select("row", F.col("doc_id").cast("long"), "text"), scan, "row long, doc_id long, fingerprint long")
 
 
-def pivot_table(prints: np.ndarray, pivots: int = N_PIVOTS) -> np.ndarray:
-    """Bit distances of each fingerprint to ``pivots`` fixed, widely spread reference fingerprints."""
-    reference = np.frombuffer(np.random.default_rng(7).bytes(8 * pivots), np.uint64)
-    return np.bitwise_count(prints[:, None] ^ reference).astype(np.int8)
+def pivot_distances(pivots: int = N_PIVOTS) -> Column:
+    """Bit distances of ``fingerprint`` to ``pivots`` fixed, widely spread reference fingerprints."""
+    reference = np.frombuffer(np.random.default_rng(7).bytes(8 * pivots), np.int64).tolist()
+    return F.array(*[F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(pivot))).cast("byte") for pivot in reference])
+
+
+def agreeing_bits(prints: int, max_bits: int) -> list[int]:
+    """Masks such that any two fingerprints at most ``max_bits`` apart agree in all bits of at least one of them.
+
+    The bits are cut into blocks, of which at most ``max_bits`` can differ; a mask joins the others. More blocks give longer masks,
+    which fewer fingerprints share by chance, but more of them. The choice keeps the work for each of ``prints`` fingerprints low.
+    """
+    def work(blocks: int) -> float:
+        return comb(blocks, max_bits) * (1 + prints / 2.0 ** (64 * (blocks - max_bits) // blocks))
+
+    blocks = min(range(max_bits + 2, max_bits + 8), key=work)
+    edges = np.linspace(0, 64, blocks + 1).astype(int).tolist()
+    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return [sum(some) for some in combinations(masks, blocks - max_bits)]
 
 
 def near_prints(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -68,16 +84,15 @@ def near_prints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     Of a large set of fingerprints near each other it returns enough links to connect them, not every pair.
     """
-    edges = np.linspace(0, 64, max_bits + 3).astype(int)
-    masks = [sum(1 << bit for bit in range(a, b)) for a, b in zip(edges, edges[1:])]
-    agree = [np.uint64(x | y).astype(np.int64).item() for x, y in combinations(masks, 2)]
-    members = prints.select(F.col("fingerprint").alias("id"), F.explode(F.array(*[
+    prints = keep(prints.withColumn("pivots", pivot_distances()))
+    agree = [np.uint64(mask).astype(np.int64).item() for mask in agreeing_bits(prints.count(), max_bits)]
+    members = prints.select(F.col("fingerprint").alias("id"), "pivots", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask))) for i, mask in enumerate(agree)])).alias("bucket"))
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_buckets(batches):
             prints = table["id"].to_numpy().view(np.uint64)
-            distances = pivot_table(prints)
+            distances = table["pivots"].combine_chunks().flatten().to_numpy().reshape(len(prints), -1)
 
             def near(i: np.ndarray, j: np.ndarray) -> np.ndarray:
                 ok = np.abs(distances[i] - distances[j]).max(axis=1, initial=0) <= max_bits
@@ -88,7 +103,7 @@ def near_prints(prints: DataFrame, max_bits: int) -> DataFrame:
             ids = prints.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], ["a", "b"])
 
-    dealt = deal_buckets(members).select("bucket", "id").repartition("bucket").sortWithinPartitions("bucket")
+    dealt = deal_buckets(members, carry=("pivots",)).select("bucket", "id", "pivots").repartition("bucket").sortWithinPartitions("bucket")
     return map_batches(dealt, link, "a long, b long").distinct()
 
 
@@ -108,9 +123,10 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     class_of = keep(distinct.join(linked, "fingerprint", "left")
                     .select("fingerprint", F.coalesce("component", "fingerprint").alias("component")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    by_print = rows.groupBy("fingerprint").agg(first).join(class_of, "fingerprint")
-    top = by_print.groupBy("component").agg(F.min("first").alias("first")).join(class_of, "component")
-    return rows.join(top, "fingerprint").select(
+    by_print = keep(rows.groupBy("fingerprint").agg(first, F.count(F.lit(1)).alias("copies")).join(class_of, "fingerprint"))
+    groups = by_print.groupBy("component").agg(F.min("first").alias("top"), F.count(F.lit(1)).alias("n"))
+    top = with_group_row(by_print, groups, "component").select("fingerprint", F.col("top").alias("first"), F.col("copies").alias("n"))
+    return with_group_row(rows, top, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"),
         *([F.col("row").alias(key)] if key else []))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orrery.llm.embedding_dedup import embedding_duplicates
 from orrery.llm.exact_dedup import EXACT_GROUPS_SQL, build_fuse, exact_duplicates, in_fuse
 from orrery.llm.graph import components
-from orrery.llm.simhash_dedup import simhash_duplicates
+from orrery.llm.simhash_dedup import agreeing_bits, near_prints, simhash_duplicates
 from tests.helpers import assert_same_bag, duck_rows
 
 COLUMNS = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
@@ -89,3 +89,34 @@ def test_components_of_a_long_path(spark):
     rows = components(path.repartition(5)).collect()
     assert len(rows) == 301 and {r["component"] for r in rows} == {0}
     assert components(path.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("prints", [1, 10**7, 10**9, 10**12])
+def test_near_fingerprints_always_share_a_mask(prints):
+    masks, rng = np.array(agreeing_bits(prints, 4), np.uint64), np.random.default_rng(1)
+    for _ in range(300):
+        flips = np.uint64(sum(1 << int(bit) for bit in rng.choice(64, 4, replace=False)))
+        assert (masks & flips == 0).any()
+    meetings = (2.0 ** -np.bitwise_count(masks).astype(float)).sum() * prints
+    assert meetings < 300 or prints > 10**9
+
+
+def test_longer_masks_find_the_same_links(spark, monkeypatch):
+    values = np.random.default_rng(2).integers(-2**63, 2**63 - 1, 300)
+    values = np.unique(np.concatenate([values, values ^ (1 << 40), values ^ 0b1111, values ^ (0b11111 << 20)]))
+    near = np.bitwise_count(values.view(np.uint64)[:, None] ^ values.view(np.uint64)) <= 4
+    expected = groups(np.arange(len(values)), near)
+    monkeypatch.setattr("orrery.llm.simhash_dedup.agreeing_bits", lambda n, bits: agreeing_bits(10**10, bits))
+    links = near_prints(spark.createDataFrame([(v,) for v in values.tolist()], "fingerprint long"), 4)
+    place = {v: i for i, v in enumerate(values.tolist())}
+    found = {place[r["id"]]: place[r["component"]] for r in components(links).collect()}
+    assert {i: found.get(i, i) for i in expected} == {i: min(j for j in expected if expected[j] == expected[i]) for i in expected}
+
+
+def test_empty_tables_and_repeated_rows(spark):
+    texts = spark.createDataFrame([(1, "a b c d e")] * 3 + [(2, "x")], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in simhash_duplicates(texts).collect()) == [(1, 1, False), (1, 1, False), (1, 1, True), (2, 2, True)]
+    assert simhash_duplicates(texts.limit(0)).count() == 0
+    vectors = spark.createDataFrame([(1, [1.0, 2.0])] * 3 + [(2, [2.0, -1.0])], "vec_id long, embedding array<double>")
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in embedding_duplicates(vectors).collect()) == [(1, 2, 1)] * 3 + [(2, 0, 2)]
+    assert embedding_duplicates(vectors.limit(0)).count() == 0
