@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orrery.operators.clustering import check_model_size, sample_seeds, shifts, sq_distances
 from orrery.plans.clustering import K, MAX_ITER, SEED
-from orrery.plans.kmeans import Fit, persist_points, point_blocks
+from orrery.plans.kmeans import Fit, gathered, persist_points, point_blocks
 from orrery.plans.vectors import D, current_valid_points
 from orrery.session import checkpoint_dir
 from orrery.sources.local import small_frame
@@ -71,7 +71,7 @@ def bounded_lloyd(points: DataFrame, fit: Fit, max_iter: int = MAX_ITER) -> list
     checkpoint_dir(points.sparkSession)
     k, d, skipped = fit.k, fit.d, []
     check_model_size(k * d)
-    state = point_blocks(points, d).map(_first_bounds(d)).persist(StorageLevel.MEMORY_AND_DISK)
+    state = point_blocks(gathered(points, d), d).map(_first_bounds(d)).persist(StorageLevel.MEMORY_AND_DISK)
     moved = np.zeros(k)
     while not fit.converged and fit.steps < max_iter:
         before, state = state, state.map(_next_bounds(np.array(fit.centroids, float), moved)).persist(StorageLevel.MEMORY_AND_DISK)

@@ -28,6 +28,7 @@ from orrery.sources.local import small_frame
 
 STOP_RULES = ("total_shift", "max_shift")
 DEFAULT_TOTAL_TOL = 1e-6
+PART_BYTES = 128 << 20
 
 
 @dataclass
@@ -94,6 +95,15 @@ def persist_points(points: DataFrame, durable: bool | None = None) -> DataFrame:
     return points.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def gathered(points: DataFrame, d: int) -> DataFrame:
+    """``points`` without partitions that are too small to be worth a task in every step.
+
+    What is left are at least as many as the cluster has cores, and more where a partition would exceed ``PART_BYTES``.
+    """
+    needed = math.ceil(points.count() * d * 8 / PART_BYTES)
+    return points.coalesce(max(needed, points.sparkSession.sparkContext.defaultParallelism))
+
+
 def point_blocks(points: DataFrame, d: int) -> RDD:
     """The coordinates of ``points`` as matrices of 64-bit numbers, one for each Arrow batch, for passes that repeat many times."""
     def pack(batches):
@@ -152,7 +162,7 @@ def lloyd(points: DataFrame, fits: Sequence[Fit], d: int, max_iter: int = 100, o
     ``fit.step_stats[i-1]`` keeps the statistics of step ``i``'s assignment.
     """
     active = list(fits) if max_iter > 0 else []
-    blocks = point_blocks(points, d).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = point_blocks(gathered(points, d), d).persist(StorageLevel.MEMORY_AND_DISK)
     step = 0
     while active and step < max_iter:
         step += 1
