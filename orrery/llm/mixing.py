@@ -90,19 +90,23 @@ def mixing_rates(posteriors: DataFrame, weights: list[float | None], at_least: f
     smallest at which no weighted domain has to shrink, so scarce domains are repeated and none is thinned out for another one's sake.
     A domain whose weight is None has no target: on its own account its documents keep a rate of one. A domain without tokens cannot
     be filled and is left out. The column ``missed`` tells by how much of all tokens the worst domain misses its target. It is
-    above ``tolerance`` only if no rates reach the targets, as when each document may belong to every domain; rates then come close.
+    above ``tolerance`` only if no rates reach the targets, as when each document may belong to every domain, or when all must stay and
+    repeating one also adds to a domain that is full already; rates then come as close as they can.
     """
     rows = keep(posteriors)
     domains = range(len(weights))
     p, n = [F.col("posterior")[d] for d in domains], F.col("n_tokens")
 
+    def unbounded(pull: np.ndarray) -> Column:
+        return sum((p[d] * float(pull[d]) for d in domains), F.lit(1.0))
+
     def rate_of(pull: np.ndarray) -> Column:
-        return F.greatest(sum((p[d] * float(pull[d]) for d in domains), F.lit(1.0)), F.lit(at_least))
+        return F.greatest(unbounded(pull), F.lit(at_least))
 
     def look(pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each domain's tokens, and how they change with every domain's pull: the only numbers that leave the executors."""
         rate = rate_of(pull)
-        free = F.when(rate > at_least, n)
+        free = F.when(unbounded(pull) >= at_least, n)  # also where a rate just meets its bound, as all do at first if that is one
         pairs = [F.sum(free * p[d] * p[e]) for d in domains for e in domains]
         found = np.array([value or 0.0 for value in rows.agg(*[F.sum(rate * n * p[d]) for d in domains], *pairs).first()], float)
         return found[:len(weights)], found[len(weights):].reshape(len(weights), -1)

@@ -224,3 +224,14 @@ def test_without_labels_no_document_is_dropped(spark, sf0001, monkeypatch):
     assert {r["copies"] for r in mixture(docs, labels.limit(0), {"en": 1.0}).collect()} == {1}
     rows = mixture(docs, labels, {"en": 0.6, "de": 0.2, "fr": 0.2}).where("domain = 'es'").agg(F.min("copies"), F.count("*")).first()
     assert rows[0] >= 1 and rows[1] > 0
+
+
+def test_mixture_that_keeps_every_document(spark):
+    rng = np.random.default_rng(7)
+    for sure in (1.0, 0.8):
+        rows = [(rng.integers(50, 500), (sure, 1 - sure) if rng.random() < 0.7 else (1 - sure, sure)) for _ in range(400)]
+        least, missed, shares = mixed_shares(mixing_rates(posterior_table(spark, rows), [0.5, 0.5], at_least=1.0), 2)
+        before = np.array([n for n, _ in rows]) @ np.array([p for _, p in rows])
+        assert least >= 1 and abs(shares[0] - 0.5) < abs(before[0] / before.sum() - 0.5) / 2
+        # Documents that belong to both domains add to the full one too, which is reported.
+        assert (missed <= 1e-3 and abs(shares[0] - 0.5) <= 2e-3) if sure == 1 else missed > 1e-3
