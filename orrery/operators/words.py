@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orrery.functions.text import space_words, whitespace_pieces, whitespace_words
 
 TOKENIZERS = ("whitespace", "space")
+COMMON_ROWS = 10_000
 
 
 def distinct_lines(lines: DataFrame, id_col: str = "line_id", keep: tuple[str, ...] = ("value",)) -> DataFrame:
@@ -66,6 +67,28 @@ def top_words_per_group(counts: DataFrame, group: str, n: int = 3) -> DataFrame:
     return ranked.select(group, "rank", "word", "count")
 
 
+def distinctive_words(counts: DataFrame, group: str, n: int = 5) -> DataFrame:
+    """``(group, rank, word, count, files, score)``: the ``n`` words of each group that are frequent there and rare elsewhere.
+
+    ``counts`` holds ``(group, word, count)`` and is read several times, so it should be stored. ``files`` is the number of
+    groups with the word, and ``score`` is ``count * ln(groups / files)`` to 9 decimals; ties go to the later word. A word
+    that every group has scores 0.
+
+    Words in more than one of ``COMMON_ROWS`` rows of ``counts`` are fewer than ``COMMON_ROWS``: they are sent to every task, so no
+    task has to gather the rows of a word that all groups share. Only the rarer words are joined by a shuffle.
+    """
+    groups, rows = counts.agg(F.count_distinct(group), F.count(F.lit(1))).first()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    is_common = F.col("files") > F.lit(rows / COMMON_ROWS)
+    common = F.broadcast(spread.where(is_common))
+    found = counts.join(common, "word").unionByName(
+        counts.join(common, "word", "left_anti").join(spread.where(~is_common), "word"))
+    scored = found.withColumn("score", F.round(F.col("count") * F.log(F.lit(groups) / F.col("files")), 9))
+    best = Window.partitionBy(group).orderBy(F.desc("score"), F.desc("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= n)
+    return ranked.select(group, "rank", "word", "count", "files", "score")
+
+
 def document_frequency(counts_by_doc: DataFrame, doc_col: str = "doc_path") -> DataFrame:
     """``(word, documents, count)`` from per-document counts: files containing the word and total occurrences."""
     return counts_by_doc.groupBy("word").agg(F.count(F.col(doc_col)).alias("documents"),

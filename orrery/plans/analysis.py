@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from orrery.functions.vectors import feature_columns
 from orrery.operators import clustering as CL
 from orrery.plans.vectors import D, TRAIN_BEFORE_MICROS, TUPLE_MODEL, current_valid_points, saved_model
-from orrery.session import map_batches
+from orrery.session import checkpoint_dir, map_batches
+from orrery.sources.local import small_frame
 from orrery.sources.tables import load_table
 
 OUTLIERS_PER_CLUSTER = 10
@@ -120,9 +121,11 @@ def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``points, silhouette``: mean silhouette (squared Euclidean) of the saved-model clustering.
 
     Two passes: one aggregate of ``k`` rows (count, coordinate sums, sum of squared norms per cluster), then a
-    map over the points that needs only those ``k`` rows.
+    map over the points that needs only those ``k`` rows. The scored points are stored in between.
     """
+    checkpoint_dir(spark)
     scored, model = scored_points(spark, tables_dir, keep=())
+    scored = scored.select(*feature_columns(D), "cluster_id").checkpoint()
     k = len(model)
     coords = feature_columns(D)
     norm = sum((F.col(c) * F.col(c) for c in coords[1:]), F.col(coords[0]) * F.col(coords[0]))
@@ -152,8 +155,9 @@ def cluster_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-label means of labelled vectors loaded before March 2026 predict the label of the later ones:
     ``point_id, label, predicted, correct``. The label model (one mean per label, in code-point order, so a tie
-    goes to the smaller label) is the only data collected; scoring is a map-only pass."""
-    points = current_valid_points(spark, tables_dir, keep=("label", "loaded_at")).where(F.col("label").isNotNull())
+    goes to the smaller label) is the only data collected; scoring is a map-only pass over the stored points."""
+    checkpoint_dir(spark)
+    points = current_valid_points(spark, tables_dir, keep=("label", "loaded_at")).where(F.col("label").isNotNull()).checkpoint()
     cutoff = F.timestamp_micros(F.lit(TRAIN_BEFORE_MICROS))
     train = points.where(F.col("loaded_at") < cutoff)
     coords = feature_columns(D)
@@ -161,13 +165,11 @@ def nearest_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not means:
         return spark.range(0).select(F.lit(None).cast("bigint").alias("point_id"), F.lit(None).cast("string").alias("label"),
                                      F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("boolean").alias("correct"))
-    labels = [r["label"] for r in means]
+    labels = small_frame(spark, [(i, r["label"]) for i, r in enumerate(means)], "cluster_id int, predicted string")
     model = [[float(r[c]) for c in coords] for r in means]
     test = points.where(F.col("loaded_at") >= cutoff)
-    scored = CL.assign_clusters(test, model, D)
-    predicted = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("cluster_id") + 1)
-    return scored.select("point_id", "label", predicted.alias("predicted"),
-                         (predicted == F.col("label")).alias("correct"))
+    scored = CL.assign_clusters(test, model, D).select("point_id", "label", "cluster_id").join(labels, "cluster_id")
+    return scored.select("point_id", "label", "predicted", (F.col("predicted") == F.col("label")).alias("correct"))
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,7 +144,8 @@ def pass_stats(blocks: RDD, fits: Sequence[Fit], d: int, with_sq: bool = False)
     """
     check_model_size(sum(f.k * f.d for f in fits))
     add = _block_sums([np.asarray(f.centroids, dtype=np.float64) for f in fits], d, with_sq)
-    total = blocks.mapPartitions(add).treeAggregate(0, operator.add, operator.add)
+    nothing = np.zeros((sum(f.k for f in fits), 2 + d * (1 + with_sq)))  # also the sums of a table without partitions
+    total = blocks.mapPartitions(add).treeAggregate(nothing, operator.add, operator.add)
     stats, at = [], 0
     for f in fits:
         lines = total[at:at + f.k]

@@ -81,6 +81,13 @@ def top_words_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.top_words_per_group(word_count_per_document(spark, tables_dir), "doc_path", 3)
 
 
+def distinctive_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five words that set each file apart from the others: ``doc_path, rank, word, count, files, score``."""
+    path = scratch_path(spark, "words-by-file")
+    word_count_per_document(spark, tables_dir).write.parquet(path)
+    return W.distinctive_words(spark.read.parquet(path), "doc_path", 5)
+
+
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, documents, count``: files containing each word and its total occurrences."""
     return W.document_frequency(word_count_per_document(spark, tables_dir))
@@ -181,6 +188,10 @@ WORD_COUNT_PER_DOCUMENT_SQL = f"SELECT doc_path, word, count(*)::BIGINT AS count
 TOP_WORDS_PER_DOCUMENT_SQL = f"""SELECT doc_path, rank, word, count FROM (
   SELECT doc_path, word, count, (row_number() OVER (PARTITION BY doc_path ORDER BY count DESC, word DESC))::INT AS rank
   FROM ({WORD_COUNT_PER_DOCUMENT_SQL})) WHERE rank <= 3"""
+DISTINCTIVE_WORDS_SQL = f"""SELECT doc_path, rank, word, count, files, score FROM (
+  SELECT *, (row_number() OVER (PARTITION BY doc_path ORDER BY score DESC, word DESC))::INT AS rank FROM (
+    SELECT *, round(count * ln((SELECT count(DISTINCT doc_path) FROM ({_WS_WORDS_SQL})) / files), 9) AS score FROM (
+      SELECT *, count(*) OVER (PARTITION BY word) AS files FROM ({WORD_COUNT_PER_DOCUMENT_SQL})))) WHERE rank <= 5"""
 WORD_DOCUMENT_FREQUENCY_SQL = f"""SELECT word, count(*)::BIGINT AS documents, sum(count)::BIGINT AS count
   FROM ({WORD_COUNT_PER_DOCUMENT_SQL}) GROUP BY word"""
 TOKEN_TOTALS_SQL = f"""SELECT

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orrery.plans.clustering import resume_run
 from orrery.plans.kmeans import persist_points
-from orrery.plans.streams import deliver_in_slices
+from orrery.plans.streams import deliveries
 from orrery.plans.vectors import D, RUN_PREFIX, SEED_MODEL, current_valid_points, saved_model
 from orrery.sources.tables import load_table
 from orrery.streaming import jobs as S
@@ -27,15 +27,19 @@ def test_resumed_run_continues_from_its_own_files(spark, sf0001, tmp_path):
 
 
 def test_decay_acts_on_every_delivery_and_a_repeated_batch_changes_nothing(spark, sf0001, tmp_path):
-    table, out = load_table(spark, sf0001, "vectors"), str(tmp_path / "model")
-    arrivals, seeds = deliver_in_slices(spark, table, "arrived_at", 3), saved_model(spark, sf0001, SEED_MODEL)
-    S.decayed_kmeans(spark, arrivals, seeds, out, 0.5, max_files=1)
+    table, seeds = load_table(spark, sf0001, "vectors"), saved_model(spark, sf0001, SEED_MODEL)
+    arrivals, out, progress, ends = str(tmp_path / "in"), str(tmp_path / "model"), str(tmp_path / "progress"), []
+    for part in deliveries(table, "arrived_at", 3):
+        part.repartition(3).write.mode("append").parquet(arrivals)
+        for _ in range(2):  # the second start finds nothing new
+            S.decayed_kmeans(spark, arrivals, seeds, out, 0.5, checkpoint=progress, max_files=None)
+        ends.append(part.agg(F.max("arrived_at")).first()[0])
     saved = spark.read.parquet(out)
     weights = {b: sum(r["weight"] for r in saved.where(F.col("batch") == b).collect()) for b in (0, 1, 2)}
     seen, expected = set(), 0.0
     rows = sorted(table.collect(), key=lambda r: r["arrived_at"])
-    files = [spark.read.parquet(p).agg(F.max("arrived_at")).first()[0] for p in spark.read.parquet(arrivals).inputFiles()]
-    for batch, end in enumerate(sorted(files)):
+    assert spark.read.parquet(arrivals).count() == len(rows) and ends == sorted(ends) and len(weights) == 3
+    for batch, end in enumerate(ends):
         new = {(r["point_id"], r["loaded_at"]) for r in rows if r["arrived_at"] <= end and r["features"] is not None
                and len(r["features"]) == D and all(x is not None and np.isfinite(x) for x in r["features"])} - seen
         seen |= new

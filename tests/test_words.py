@@ -1,5 +1,6 @@
 import pytest
 
+from orrery.operators import words as W
 from orrery.plans import words as P
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 
@@ -12,6 +13,7 @@ CASES = [
                                           "sp_distinct", "sp_empty"]),
     (P.word_count_per_document, P.WORD_COUNT_PER_DOCUMENT_SQL, ["doc_path", "word", "count"]),
     (P.top_words_per_document, P.TOP_WORDS_PER_DOCUMENT_SQL, ["doc_path", "rank", "word", "count"]),
+    (P.distinctive_words_job, P.DISTINCTIVE_WORDS_SQL, ["doc_path", "rank", "word", "count", "files", "score"]),
     (P.word_document_frequency, P.WORD_DOCUMENT_FREQUENCY_SQL, ["word", "documents", "count"]),
     (P.write_word_counts_tsv, P.WRITE_WORD_COUNTS_TSV_SQL, ["line"]),
     (P.write_word_counts_tuple, P.WRITE_WORD_COUNTS_TUPLE_SQL, ["line"]),
@@ -30,6 +32,16 @@ def test_word_query_matches_sql(spark, request, which, query, sql, cols):
     assert_same_bag(spark_rows(query(spark, tables), cols), duck_rows(con, sql, cols))
 
 
+def test_distinctive_words_are_the_same_whether_joined_or_sent_to_tasks(spark, sf001, duck_sf001, monkeypatch):
+    monkeypatch.setattr(W, "COMMON_ROWS", 50)
+    cols = ["doc_path", "rank", "word", "count", "files", "score"]
+    assert_same_bag(spark_rows(P.distinctive_words_job(spark, sf001), cols), duck_rows(duck_sf001, P.DISTINCTIVE_WORDS_SQL, cols))
+
+
+def test_distinctive_words_of_no_files(spark):
+    assert W.distinctive_words(spark.createDataFrame([], "doc_path string, word string, count long"), "doc_path").count() == 0
+
+
 def test_approx_distinct_words_within_two_percent(spark, sf001, duck_sf001):
     row = P.approx_distinct_words(spark, sf001).collect()[0]
     exact = duck_rows(duck_sf001, f"SELECT count(*) AS d, sum(count) AS t FROM ({P.WORD_COUNT_SQL})", ["d", "t"])[0]
