@@ -1,6 +1,6 @@
 """Exact duplicates: a snapshot's binary-fuse filters screen the digests of a new batch; texts are then compared.
 
-A snapshot never changes, so its filters are built once, one per slice of the digest space. A digest of the batch
+A snapshot never changes, so its filters are built once, one per slice of the digest space, and can be stored for later batches. A digest of the batch
 that the filter of its slice rejects is certainly new and goes no further; the rest join the snapshot's digests.
 Copies within the batch are grouped by themselves first, so each digest is screened once however often it occurs.
 """
@@ -84,14 +84,25 @@ def in_fuse(keys: np.ndarray, seed: int, length: int, table: bytes) -> np.ndarra
 
 
 def snapshot_filters(digests: DataFrame, slices: int) -> DataFrame:
-    """One filter per slice of the distinct ``digest`` values: ``slice``, ``seed``, ``length`` and ``cells``."""
+    """One filter per slice of the distinct ``digest`` values: ``slice``, ``slices``, ``seed``, ``length`` and ``cells``."""
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         seed, length, table = build_fuse(np.unique(rows["key"].to_numpy().astype(np.uint64)))
-        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "seed": seed, "length": length, "cells": [table]})
+        return pd.DataFrame({"slice": rows["slice"].iloc[:1], "slices": slices, "seed": seed, "length": length, "cells": [table]})
 
     return (_sliced(digests, slices).select("slice", "key").groupBy("slice")
-            .applyInPandas(build, "slice int, seed int, length int, cells binary"))
+            .applyInPandas(build, "slice int, slices int, seed int, length int, cells binary"))
+
+
+def store_filters(docs: DataFrame, path: str, slice_rows: int = 200_000) -> DataFrame:
+    """Write the filters of the snapshot ``docs`` (with a column ``text``) to the new folder ``path`` and read them back.
+
+    ``exact_duplicates`` takes them for every later batch. A null text counts as empty; no rows give no filters.
+    """
+    ship_package(docs.sparkSession)
+    bare = F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, "")
+    snapshot_filters(docs.select(sha256_digest(bare).alias("digest")).distinct(), docs.count() // slice_rows + 1).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def _sliced(digests: DataFrame, slices: int) -> DataFrame:
@@ -99,8 +110,11 @@ def _sliced(digests: DataFrame, slices: int) -> DataFrame:
     return digests.withColumn("key", key).withColumn("slice", F.pmod(F.hash("digest"), F.lit(slices)).cast("int"))
 
 
-def screen(digests: DataFrame, filters: DataFrame, slices: int) -> DataFrame:
-    """The ``digest`` values that the snapshot may hold. One that it does hold is never lost."""
+def screen(digests: DataFrame, filters: DataFrame, slices: int, parts: int = 1) -> DataFrame:
+    """The ``digest`` values that the snapshot may hold. One that it does hold is never lost.
+
+    ``parts`` tasks share a slice, each with a copy of its filter, where a batch is much larger than the snapshot.
+    """
 
     def test(rows: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(held) or not len(rows):
@@ -108,8 +122,10 @@ def screen(digests: DataFrame, filters: DataFrame, slices: int) -> DataFrame:
         found = in_fuse(rows["key"].to_numpy().astype(np.uint64), *held[["seed", "length", "cells"]].iloc[0])
         return rows.loc[found, ["digest"]]
 
-    return (_sliced(digests, slices).select("slice", "key", "digest").groupBy("slice")
-            .cogroup(filters.groupBy("slice")).applyInPandas(test, "digest binary"))
+    part = F.pmod(F.hash("key"), F.lit(parts)).alias("part")
+    copies = filters.select("slice", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "seed", "length", "cells")
+    return (_sliced(digests, slices).select("slice", part, "key", "digest").groupBy("slice", "part")
+            .cogroup(copies.groupBy("slice", "part")).applyInPandas(test, "digest binary"))
 
 
 def sha256_digest(text: Column) -> Column:
@@ -117,14 +133,15 @@ def sha256_digest(text: Column) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, snapshot: Column, digest: Callable[[Column], Column] = sha256_digest,
-                     slice_rows: int = 200_000, key: str | None = None) -> DataFrame:
+                     slice_rows: int = 200_000, key: str | None = None, filters: DataFrame | None = None) -> DataFrame:
     """Group documents whose texts are equal but for white space, and choose the one that stays.
 
     ``docs`` needs ``doc_id`` and ``text``. Rows for which ``snapshot`` holds were there before; the others are the
     new batch. Returns a row for each row of ``docs``: ``doc_id``, ``keep_id`` (the longest original text, then the
     smallest id), ``group_size``, ``kept`` and ``text_sha256``. A null text counts as empty, and all empty texts are
     one group. A repeated row is a copy: one of the rows is kept. A null id sorts before all others. ``key`` names a stored
-    column of distinct longs that the result then holds too, to tell rows apart that share an id.
+    column of distinct longs that the result then holds too, to tell rows apart that share an id. ``filters`` are those that
+    ``store_filters`` made of the same snapshot (or of a larger one); without them they are built here. They fit only the usual ``digest``.
     """
     ship_package(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
@@ -136,8 +153,10 @@ def exact_duplicates(docs: DataFrame, snapshot: Column, digest: Callable[[Column
     best = F.max(F.struct("n_chars", first.alias("first"), F.bitwise_not("row").alias("row"), "doc_id")).alias("best")
     per = [F.count(F.lit(1)).alias("n"), best]
     old, new = (keep(rows.where(side).groupBy("digest").agg(*per)) for side in ("old", "not old"))
-    slices = rows.count() // slice_rows + 1
-    known = screen(new.select("digest"), snapshot_filters(old.select("digest"), slices), slices)
+    n_rows = rows.count()
+    slices = (filters.agg(F.max("slices")).first()[0] or 1) if filters is not None else n_rows // slice_rows + 1
+    held = filters if filters is not None else snapshot_filters(old.select("digest"), slices)
+    known = screen(new.select("digest"), held, slices, parts=n_rows // (slices * slice_rows) + 1)
     met = new.join(known, "digest", "left_semi").join(old.select("digest"), "digest", "left_semi")
     groups = keep(old.where("n > 1").union(new.where("n > 1")).union(met).union(old.join(met, "digest", "left_semi"))
                   .distinct().groupBy("digest").agg(F.sum("n").alias("n"), F.max("best").alias("best")))

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orrery.llm.embedding_dedup import embedding_duplicates
-from orrery.llm.exact_dedup import EXACT_GROUPS_SQL, build_fuse, exact_duplicates, in_fuse
+from orrery.llm.exact_dedup import EXACT_GROUPS_SQL, build_fuse, exact_duplicates, in_fuse, store_filters
 from orrery.llm.graph import components
 from orrery.llm.simhash_dedup import agreeing_bits, near_prints, simhash_duplicates
 from tests.helpers import assert_same_bag, duck_rows
@@ -36,6 +36,18 @@ def test_exact_groups_equal_the_sql(spark, odd_dir, duck_odd, digest):
     assert_same_bag([tuple(r) for r in found.collect()], duck_rows(duck_odd, EXACT_GROUPS_SQL, COLUMNS))
 
 
+@pytest.mark.parametrize("stored_rows", [300, 200_000])
+def test_stored_filters_screen_later_batches(spark, odd_dir, duck_odd, tmp_path, stored_rows):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    filters = store_filters(docs.where(half()), str(tmp_path / "filters"), stored_rows)
+    assert filters.count() == docs.where(half()).count() // stored_rows + 1
+    found = exact_duplicates(docs, half(), slice_rows=50, filters=filters).select(*COLUMNS)
+    assert_same_bag([tuple(r) for r in found.collect()], duck_rows(duck_odd, EXACT_GROUPS_SQL, COLUMNS))
+    none = store_filters(docs.limit(0), str(tmp_path / "none"))
+    rows = exact_duplicates(docs, F.lit(False), filters=none).select(*COLUMNS)
+    assert_same_bag([tuple(r) for r in rows.collect()], duck_rows(duck_odd, EXACT_GROUPS_SQL, COLUMNS))
+
+
 def test_exact_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "ab"), (3, None), (4, " \n"), (None, "c")], "doc_id long, text string")
     rows = exact_duplicates(docs.withColumn("digest", F.lit(1)), half()).collect()
