@@ -1,10 +1,13 @@
 """Clustering documents by their words, against a brute-force NumPy version."""
 
+import glob
 import hashlib
 import re
+import time
 
 import numpy as np
 
+from orrery.plans import documents
 from orrery.plans.documents import cluster_documents
 
 
@@ -44,3 +47,23 @@ def test_documents_cluster_by_their_words(spark):
 
 def test_no_documents_give_no_clusters(spark):
     assert cluster_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def _left_shuffles() -> set[str]:
+    return {re.search(r"blockmgr-.*shuffle_\d+_", f)[0].replace(f.split("/")[-2], "") for f in glob.glob("/tmp/**/blockmgr-*/*/shuffle_*.data", recursive=True)}
+
+
+def test_steps_over_many_blocks_leave_no_shuffle_files(spark, monkeypatch):
+    for name, value in (("PART_DOCS", 10), ("BLOCK_PARTS", 3), ("BLOCK_COUNTS", 200)):
+        monkeypatch.setattr(documents, name, value, raising=False)
+    rng = np.random.default_rng(5)
+    texts = {i: " ".join(f"w{j}" for j in rng.zipf(1.4, 30) % 500) for i in range(100)}
+    before = _left_shuffles()
+    got = {r["doc_id"]: r["cluster_id"] for r in cluster_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), k=3).collect()}
+    assert got == {i: c for i, (c, _) in brute(texts, 3).items()}
+    for _ in range(50):  # they are removed in the background
+        left = _left_shuffles() - before
+        if len(left) <= 3:
+            break
+        time.sleep(0.1)
+    assert len(left) <= 3  # those of the stored counts
