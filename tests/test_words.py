@@ -75,3 +75,11 @@ def test_word_count_of_a_text_folder(spark, tmp_path):
     (tmp_path / "in" / "deep" / "b.txt").write_bytes(b"One two\t two")
     out = run_word_count_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert {r["word"]: r["count"] for r in read_word_count_files(spark, out, "tsv").collect()} == {"One": 2, "two": 5, "é": 1}
+
+
+def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(W, "TASK_LINES", 100, raising=False)
+    lines = spark.range(1000).selectExpr("id AS line_id", "concat('w', id) AS value")
+    once = W.distinct_lines(lines.union(lines.limit(50)))
+    assert once.rdd.getNumPartitions() == 11
+    assert once.count() == 1000
