@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from orrery.functions.text import whitespace_words
 from orrery.session import checkpoint_dir
 
+SENT_PHRASES = 200_000  # of one length; so many are sent to every task, more are joined by a shuffle
+
 
 def frequent_phrases(lines: DataFrame, least_lines: int = 10, least_share: float = 0.0001) -> DataFrame:
     """``phrase``, ``length``, ``lines`` and ``count`` of every run of two or more words that is in at least ``least_lines`` lines and
@@ -37,11 +39,13 @@ def frequent_phrases(lines: DataFrame, least_lines: int = 10, least_share: float
                  .where(F.col("lines") >= needed).withColumn("length", F.lit(length)).checkpoint())
         if length > 1:
             found.append(level.select("phrase", "length", "lines", "count"))
-        if level.isEmpty():
+        known = level.count()
+        if not known:
             break
-        places = here.select("line_id", F.inline(F.arrays_zip("places", "phrases")).alias("place", "phrase")).join(level.select("phrase"), "phrase")
+        frequent = F.broadcast(level.select("phrase")) if known <= SENT_PHRASES else level.select("phrase")
+        places = here.select("line_id", F.inline(F.arrays_zip("places", "phrases")).alias("place", "phrase")).join(frequent, "phrase")
         kept = places.groupBy("line_id").agg(F.collect_list("place").alias("places")).where("size(places) > 1")
-        open_lines = words.join(kept, "line_id").checkpoint()
+        open_lines = open_lines.select("line_id", "words").join(kept, "line_id").checkpoint()
     result = found[0] if found else level.select("phrase", "length", "lines", "count")
     for level in found[1:]:
         result = result.unionAll(level)

@@ -1,5 +1,6 @@
 import pytest
 
+from orrery.operators import phrases
 from orrery.operators import words as W
 from orrery.plans import words as P
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
@@ -83,3 +84,12 @@ def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
     once = W.distinct_lines(lines.union(lines.limit(50)))
     assert once.rdd.getNumPartitions() == 11
     assert once.count() == 1000
+
+
+def test_phrases_are_the_same_whether_sent_to_tasks_or_joined(spark, monkeypatch):
+    lines = spark.range(40).selectExpr("id AS line_id", "concat('a b c a b x', id % 20) AS value")
+    monkeypatch.setattr(phrases, "SENT_PHRASES", 0)
+    joined = sorted(phrases.frequent_phrases(lines).collect())
+    monkeypatch.setattr(phrases, "SENT_PHRASES", 100)
+    assert sorted(phrases.frequent_phrases(lines).collect()) == joined
+    assert ("a b", 2, 40, 80) in joined and ("a b c a b", 5, 40, 40) in joined
