@@ -72,16 +72,17 @@ def fit_groups(points: DataFrame, group_col: str, id_col: str, k: int, d: int, s
     mean = F.when(F.col("n") > 0, F.transform("sums", lambda s: s / F.col("n"))).otherwise(F.col("centroid"))
     moved = F.aggregate(F.zip_with("centroid", "mean", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
     whole_group = Window.partitionBy("part_of")
+    # Sums are merged with the models by a shuffle: broadcast joins would collect them with the Spark driver in every step.
     try:
         for _ in range(max_iter):
             active = models.where("moving")
             if active.isEmpty():
                 break
-            stepped = active.join(sums(active), ["part_of", "cluster_id"], "left").withColumn("mean", mean).select(
+            stepped = active.join(sums(active).hint("merge"), ["part_of", "cluster_id"], "left").withColumn("mean", mean).select(
                 "part_of", "cluster_id", F.col("mean").alias("centroid"), "parts", (F.col("steps") + 1).alias("steps"),
                 (F.sum(moved).over(whole_group) > tol).alias("moving"))
             models = stepped.union(models.where("NOT moving")).checkpoint()
-        fitted = models.join(sums(models), ["part_of", "cluster_id"], "left").select(
+        fitted = models.join(sums(models).hint("merge"), ["part_of", "cluster_id"], "left").select(
             F.col("part_of").alias(group_col), "cluster_id", "centroid", F.coalesce("n", F.lit(0)).cast("bigint").alias("size"), "steps")
         return fitted.checkpoint()
     finally:

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from orrery.functions.vectors import feature_columns
+from pyspark.sql import functions as F
 from orrery.operators.ranking import number_in_order
 from orrery.plans.grouped import fit_groups
 from tests.brute_kmeans import lloyd, sample_seed_ids
@@ -31,3 +33,19 @@ def test_rows_are_numbered_in_order_across_ranges(spark):
     got = {r["word"]: r["place"] for r in number_in_order(df, "word", "place").collect()}
     assert got == {w: i for i, w in enumerate(words)}
     assert number_in_order(df.limit(0), "word", "place").collect() == []
+
+
+def test_steps_collect_no_sums_with_the_driver(spark, monkeypatch, capsys):
+    kind = type(spark.range(1))
+    stored = kind.checkpoint
+
+    def shown(df, *args):
+        result = stored(df, *args)
+        df.explain()
+        return result
+    monkeypatch.setattr(kind, "checkpoint", shown)
+    points = spark.range(200).selectExpr("id AS point_id", "concat('g', id % 5) AS source", "double(id * 7 % 31) AS x1", "double(id * 5 % 17) AS x2")
+    fit_groups(points.select("point_id", "source", *[F.col(f"x{j + 1}").alias(c) for j, c in enumerate(feature_columns(2))]), "source", "point_id", 3, 2)
+    plans = capsys.readouterr().out
+    joins = [line for line in plans.splitlines() if "Join [" in line and "cluster_id" in line]
+    assert joins and not [line for line in joins if "BroadcastHashJoin" in line]
