@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from orrery.operators.nearest import nearest_of_many
+from orrery.operators.nearest import NearestSearch, _open_regions, _regions, nearest_of_many
 from orrery.plans import large_models
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 
@@ -23,6 +24,29 @@ def test_nearest_centroids_equal_brute_force(spark, pivots, part_rows, visits):
     assert found == {5000 + i: (int(row.argmin()), row.min()) for i, row in enumerate(dist)}
 
 
+@pytest.mark.parametrize("scale, shift", [(1, 0), (1, 1e9), (1e-25, 0), (1e30, 0), (1e100, 0)])
+def test_search_is_exact_at_any_magnitude(scale, shift):
+    rng = np.random.default_rng(5)
+    model, points = rng.normal(size=(700, 6)) * scale + shift, rng.normal(size=(300, 6)) * scale + shift
+    model[650:] = model[:50]  # the first of equal centroids wins
+    points[:20] = model[650:670]
+    dist = sum((points[:, j:j + 1] - model[None, :, j]) ** 2 for j in range(6))
+    row, best, sq_dist = NearestSearch(model).find(points)
+    assert row.tolist() == list(range(300)) and best.tolist() == dist.argmin(axis=1).tolist() and sq_dist.tolist() == dist.min(axis=1).tolist()
+    again, same, _ = NearestSearch(model).find(points, dist.min(axis=1))  # a known distance that is reached leaves nothing out
+    assert again.tolist() == row.tolist() and same.tolist() == best.tolist()
+
+
+def test_points_visit_a_region_once_however_many_cells_it_has():
+    rng = np.random.default_rng(6)
+    pivots, sizes = rng.normal(size=(200, 4)), rng.integers(0, 50, 200)
+    region = _regions(pivots, sizes, 1000)
+    assert np.bincount(region, sizes).max() <= 1000 and len(set(region)) <= 16
+    rows = pa.RecordBatch.from_pydict({"id": [1, 2], "x": pivots[:2].tolist(), "cell": pa.array([0, 1], pa.int32()), "sq_dist": [100.0, 100.0]})
+    visits = [cells for batch in _open_regions(pivots, np.ones(200), region)([rows]) for cells in batch.column("cells").to_pylist()]
+    assert visits == [sorted(set(region.tolist()))] * 2  # every cell is near enough
+
+
 def test_without_centroids_or_points(spark):
     some, none = frame(spark, np.ones((2, 3))), frame(spark, np.ones((1, 3))).limit(0)
     assert sorted(map(tuple, nearest_of_many(some, none).collect())) == [(0, None, None), (1, None, None)]
